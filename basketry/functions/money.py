@@ -10,9 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ONE = F.lit(1).cast(T.DecimalType(1, 0))
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -21,7 +18,8 @@ def line_revenue(quantity: str | Column = "quantity",
                  unit_price: str | Column = "unit_price",
                  discount: str | Column = "discount_pct") -> Column:
     """quantity × unit_price × (1 − discount), exact as decimal(28,6)."""
-    return _col(quantity).cast(T.DecimalType(10, 0)) * _col(unit_price) * (ONE - _col(discount))
+    one = F.lit(1).cast(T.DecimalType(1, 0))
+    return _col(quantity).cast(T.DecimalType(10, 0)) * _col(unit_price) * (one - _col(discount))
 
 
 def as_decimal(col: Column, scale: int, precision: int = 38) -> Column:

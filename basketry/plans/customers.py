@@ -188,15 +188,19 @@ def lapsed_customers(t: Tables, as_of=None, min_days: int = 90, k: int = 50) ->
         F.max(utc_date("ordered_at")).alias("last_order_date"),
         F.count("*").alias("completed_orders"),
     )
+    # Customer rows that agree on (id, city, channel) form one group; each copy
+    # joins every order, so the group's order count is multiplied by it.
+    people = t.customers.groupBy("customer_id", "city", "acquisition_channel").agg(
+        F.count("*").alias("_copies")
+    )
     rows = (
-        t.customers.select("customer_id", "city", "acquisition_channel")
-        .join(per_customer, "customer_id")
+        people.join(per_customer, "customer_id")
         .withColumn("days_since_last_order", days_between(as_of_date(as_of), F.col("last_order_date")))
         .where(F.col("days_since_last_order") >= min_days)
     )
     return rows.select(
         "customer_id", "city", "acquisition_channel", "last_order_date", "days_since_last_order",
-        F.col("completed_orders").cast("bigint").alias("completed_orders"),
+        (F.col("completed_orders") * F.col("_copies")).cast("bigint").alias("completed_orders"),
     ).orderBy(
         F.col("completed_orders").desc(),
         F.col("days_since_last_order").desc(),
