@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import customers, sales
+from basketry.plans import customers, quality, sales
 from basketry.schema import Tables
 from basketry.session import configure
 from basketry.sources.tables import scan_tables
@@ -93,3 +93,64 @@ def repeat_purchase_rate(spark: SparkSession, location: str) -> DataFrame:
 
 def cumulative_buyers(spark: SparkSession, location: str) -> DataFrame:
     return customers.cumulative_buyers(_tables(spark, location))
+
+
+def _raw(spark: SparkSession, location: str) -> Tables:
+    configure(spark)
+    return scan_tables(spark, location)
+
+
+def validation_report(spark: SparkSession, location: str, fail: bool = False) -> DataFrame:
+    """Violations of the 52 declared rules; with fail=True, raise after reporting if any."""
+    report = quality.validation_report(_raw(spark, location))
+    if fail:
+        quality.require_valid(report)
+    return report
+
+
+def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    return quality.table_row_counts(_raw(spark, location))
+
+
+def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_keys(_raw(spark, location))
+
+
+def orphan_references(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_references(_raw(spark, location))
+
+
+def null_required_fields(spark: SparkSession, location: str) -> DataFrame:
+    return quality.null_required_fields(_raw(spark, location))
+
+
+def disallowed_values(spark: SparkSession, location: str) -> DataFrame:
+    return quality.disallowed_values(_raw(spark, location))
+
+
+def out_of_range_values(spark: SparkSession, location: str) -> DataFrame:
+    return quality.out_of_range_values(_raw(spark, location))
+
+
+def dedupe_exact_rows(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Count exact repeats per table; with a target folder, also write the de-duplicated tables."""
+    raw = _raw(spark, location)
+    if target is not None:
+        quality.write_distinct_tables(raw, target)
+    return quality.dedupe_report(raw)
+
+
+def orders_without_lines(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orders_without_lines(_tables(spark, location))
+
+
+def cancelled_orders_with_lines(spark: SparkSession, location: str) -> DataFrame:
+    return quality.cancelled_orders_with_lines(_tables(spark, location))
+
+
+def refund_exceeds_line(spark: SparkSession, location: str) -> DataFrame:
+    return quality.refund_exceeds_line(_tables(spark, location))
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return quality.payment_reconciliation(_tables(spark, location))
