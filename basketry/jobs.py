@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import customers, quality, sales
+from basketry.plans import breakdowns, customers, quality, sales
 from basketry.schema import Tables
 from basketry.session import configure
 from basketry.sources.tables import scan_tables
@@ -154,3 +154,79 @@ def refund_exceeds_line(spark: SparkSession, location: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return quality.payment_reconciliation(_tables(spark, location))
+
+
+def latest_row_per_key(spark: SparkSession, location: str) -> DataFrame:
+    return customers.latest_row_per_key(_tables(spark, location))
+
+
+def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_lifetime_summary(_tables(spark, location))
+
+
+def inter_purchase_gap(spark: SparkSession, location: str) -> DataFrame:
+    return customers.inter_purchase_gap(_tables(spark, location))
+
+
+def monthly_revenue_by_city(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.monthly_revenue_by_city(_tables(spark, location))
+
+
+def monthly_revenue_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.monthly_revenue_by_channel(_tables(spark, location))
+
+
+def promo_code_usage(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.promo_code_usage(_tables(spark, location))
+
+
+def delivery_days_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.delivery_days_by_month(_tables(spark, location))
+
+
+def payment_method_mix(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.payment_method_mix(_tables(spark, location))
+
+
+def refund_reasons_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.refund_reasons_by_category(_tables(spark, location))
+
+
+def net_revenue_by_refund_month(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.net_revenue_by_refund_month(_tables(spark, location))
+
+
+def cancellation_rate_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.cancellation_rate_by_month(_tables(spark, location))
+
+
+def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.revenue_cube(_tables(spark, location))
+
+
+def return_latency(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.return_latency(_tables(spark, location))
+
+
+def category_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.category_monthly_trend(_tables(spark, location))
+
+
+def rolling_30day_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.rolling_30day_revenue(_tables(spark, location))
+
+
+def top_products_per_category(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
+    return breakdowns.top_products_per_category(_tables(spark, location), k)
+
+
+def top_customers_by_revenue(spark: SparkSession, location: str, k: int = 100) -> DataFrame:
+    return breakdowns.top_customers_by_revenue(_tables(spark, location), k)
+
+
+def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.basket_size_distribution(_tables(spark, location))
+
+
+def registration_to_first_order(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.registration_to_first_order(_tables(spark, location))

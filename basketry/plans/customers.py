@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.functions.calendar import as_of_date, days_between, month_offset, month_start, utc_date
+from basketry.functions.calendar import (
+    as_of_date, days_between, month_offset, month_start, seconds_as_days, utc_date,
+)
 from basketry.functions.money import mean_rounded, percent, round_money
+from basketry.operators.latest import latest_customer_rows
 from basketry.operators.ranking import ntile
-from basketry.plans.sales import REVENUE, completed_orders, order_grain
-from basketry.schema import Tables
+from basketry.plans.sales import REVENUE, completed_orders, order_grain, sales_lines
+from basketry.schema import COMPLETED, Tables
 
 SEGMENTS = ("Champions", "Loyal customers", "New customers", "At risk", "Needs attention")
 
@@ -265,3 +268,83 @@ def cumulative_buyers(t: Tables) -> DataFrame:
         Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return filled.withColumn("cumulative_buyers", running.cast("bigint")).orderBy("month")
+
+
+def latest_row_per_key(t: Tables) -> DataFrame:
+    """One current row per customer id, with the number of distinct rows it had."""
+    return latest_customer_rows(t.customers).select(
+        "customer_id", "registered_at", "city", "acquisition_channel",
+        F.col("versions").cast("bigint").alias("versions"),
+    )
+
+
+def customer_lifetime_summary(t: Tables) -> DataFrame:
+    """Per ordering customer: order counts, first and last purchase, revenue, refunds, products.
+
+    Each measure is reduced to one row per customer before the measures are
+    joined, so no join runs on a hot customer key.
+    """
+    done = F.col("status") == COMPLETED
+    counts = t.orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(done).alias("completed_orders"),
+        F.min(F.when(done, F.col("ordered_at"))).alias("first_purchase_at"),
+        F.max(F.when(done, F.col("ordered_at"))).alias("last_purchase_at"),
+    )
+    lines = sales_lines(t)
+    revenue = lines.groupBy("customer_id").agg(F.sum("line_revenue").alias("_revenue"))
+    refunds = (
+        lines.select("order_item_id", "customer_id")
+        .join(t.returns.groupBy("order_item_id").agg(F.sum("refunded_amount").alias("_r")), "order_item_id")
+        .groupBy("customer_id").agg(F.sum("_r").alias("_refunds"))
+    )
+    products = (
+        lines.select("customer_id", "product_id").distinct()
+        .groupBy("customer_id").agg(F.count("*").alias("products"))
+    )
+    rev = F.coalesce("_revenue", F.lit(0)).cast(REVENUE)
+    ref = F.coalesce("_refunds", F.lit(0)).cast(T.DecimalType(38, 2))
+    return (
+        counts.join(revenue, "customer_id", "left")
+        .join(refunds, "customer_id", "left")
+        .join(products, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.col("orders").cast("bigint").alias("orders"),
+            F.col("completed_orders").cast("bigint").alias("completed_orders"),
+            "first_purchase_at", "last_purchase_at",
+            rev.alias("revenue"), ref.alias("refunds"), (rev - ref).cast(REVENUE).alias("net_revenue"),
+            F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+        )
+    )
+
+
+def inter_purchase_gap(t: Tables) -> DataFrame:
+    """Per repeat buyer: completed orders, mean and longest gap in days between orders.
+
+    Orders are cut into (customer, UTC day) chunks: gaps inside a chunk come
+    from a window over that chunk, gaps between chunks from a window over
+    one summary row per chunk. A customer with a very large number of orders
+    is therefore never sorted in one task.
+    """
+    orders = completed_orders(t).select("customer_id", "ordered_at", utc_date("ordered_at").alias("day"))
+    micros = F.unix_micros("ordered_at")
+    chunk = Window.partitionBy("customer_id", "day").orderBy("ordered_at")
+    inside = (
+        orders.withColumn("_gap", micros - F.lag(micros).over(chunk))
+        .groupBy("customer_id", "day")
+        .agg(F.count("*").alias("n"), F.min("ordered_at").alias("lo"), F.max("ordered_at").alias("hi"),
+             F.max("_gap").alias("gap_inside"))
+    )
+    between = Window.partitionBy("customer_id").orderBy("day")
+    chunks = inside.withColumn("_gap_before", F.unix_micros("lo") - F.unix_micros(F.lag("hi").over(between)))
+    per_customer = chunks.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"),
+        F.min("lo").alias("first"), F.max("hi").alias("last"),
+        F.greatest(F.max("gap_inside"), F.max("_gap_before")).alias("max_gap"),
+    ).where(F.col("orders") >= 2)
+    return per_customer.select(
+        "customer_id", F.col("orders").cast("bigint").alias("orders"),
+        (seconds_as_days(F.col("last"), F.col("first")) / (F.col("orders") - 1)).alias("mean_gap_days"),
+        (F.col("max_gap").cast("double") / F.lit(86_400_000_000.0)).alias("max_gap_days"),
+    )
