@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import breakdowns, customers, quality, sales
-from basketry.schema import Tables
-from basketry.session import configure
-from basketry.sources.tables import scan_tables
+from basketry.plans import breakdowns, customers, loading, quality, sales
+from basketry.schema import STORED_NAMES, Tables
+from basketry.session import configure, scratch_folder
+from basketry.sources import exports, snapshots
+from basketry.sources.tables import read_export_records, scan_tables
 
 # Report date of the registered customer jobs: the first day after the
 # shop's sales period, so their results do not change from day to day.
@@ -230,3 +231,85 @@ def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
 
 def registration_to_first_order(spark: SparkSession, location: str) -> DataFrame:
     return breakdowns.registration_to_first_order(_tables(spark, location))
+
+
+def _export(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    return read_export_records(spark, location)
+
+
+def parse_customers_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "customers")
+
+
+def parse_products_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "products")
+
+
+def parse_orders_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "orders")
+
+
+def parse_order_lines_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "order_items")
+
+
+def parse_payments_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "payments")
+
+
+def parse_refunds_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.parse_export(_export(spark, location), "returns")
+
+
+def load_full_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """The 64-rule load report; with a target, replace its tables only if no rule is broken."""
+    return loading.load_full_refresh(_export(spark, location), target)
+
+
+def load_with_quarantine(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    return loading.load_with_quarantine(_export(spark, location), target)
+
+
+def export_day_summary(spark: SparkSession, location: str) -> DataFrame:
+    return loading.export_day_summary(_export(spark, location))
+
+
+def incremental_order_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Orders after applying every export day; with a target, merged and stored resumably."""
+    orders = _raw(spark, location).orders
+    export = _export(spark, location)
+    if target is None:
+        return loading.merge_order_changes(loading.initial_orders(orders), loading.order_changes(export))
+    day = loading.upsert_orders(orders, export, target)
+    if day is None:
+        return loading.initial_orders(orders)
+    return loading.read_upserted_orders(spark, target, day)
+
+
+def customer_history(spark: SparkSession, location: str) -> DataFrame:
+    states = loading.customer_states(_raw(spark, location).customers, _export(spark, location))
+    return loading.customer_history(states)
+
+
+def write_csv_export(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Write the six tables as headed CSV into `folder` (default: a new folder under the checkpoint dir)."""
+    if folder is None:
+        folder = scratch_folder(spark, "csv-export")
+    return loading.write_csv_export(_raw(spark, location), folder)
+
+
+def read_latest_snapshot(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Rows per table of the newest committed snapshot under `root`.
+
+    Without a root, the tables at `location` are first stored as a snapshot
+    in a new folder under the checkpoint dir, next to a snapshot left
+    without its commit marker, which the reader must skip.
+    """
+    if root is None:
+        root = scratch_folder(spark, "snapshots")
+        tables = _raw(spark, location)
+        snapshots.write_snapshot(tables, root, "00000000T000000000000Z-committed")
+        half = f"{root}/{snapshots.PREFIX}99999999T999999999999Z-unfinished"
+        tables.customers.limit(1).write.parquet(f"{half}/{STORED_NAMES['customers']}.parquet")
+    return quality.table_row_counts(snapshots.read_latest_snapshot(spark, root))

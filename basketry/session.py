@@ -30,3 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder under the shared checkpoint folder for a job's own output."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/basketry-{purpose}-{uuid.uuid4().hex}"
