@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.schema import CSV_FILES, SCHEMAS, Tables
-from basketry.functions.parsing import missing_to_null
+from basketry.functions.parsing import CSV_READ_OPTIONS, missing_to_null
 from basketry.sources.exports import typed_fields
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -28,6 +28,8 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -56,7 +58,7 @@ def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     try:
         raw = (
             spark.read.schema(text_schema)
-            .options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST",
+            .options(**CSV_READ_OPTIONS, header="true", multiLine="true", mode="FAILFAST",
                      enforceSchema="false")
             .csv(path)
         )
