@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans import breakdowns, customers, loading, quality, sales
-from basketry.schema import STORED_NAMES, Tables
+from basketry.schema import SCHEMAS, STORED_NAMES, Tables
 from basketry.session import configure, scratch_folder
 from basketry.sources import exports, snapshots
 from basketry.sources.tables import read_export_records, scan_tables
+from basketry.streaming import jobs as streams
 
 # Report date of the registered customer jobs: the first day after the
 # shop's sales period, so their results do not change from day to day.
@@ -313,3 +314,53 @@ def read_latest_snapshot(spark: SparkSession, location: str, root: str | None =
         half = f"{root}/{snapshots.PREFIX}99999999T999999999999Z-unfinished"
         tables.customers.limit(1).write.parquet(f"{half}/{STORED_NAMES['customers']}.parquet")
     return quality.table_row_counts(snapshots.read_latest_snapshot(spark, root))
+
+
+def _stream_source(location: str, table: str) -> str:
+    return f"{location.rstrip('/')}/{STORED_NAMES[table]}.parquet*"
+
+
+def stream_dedupe_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the payments once to completion into a new folder; the appended rows."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-dedupe-payments")
+    streams.start_dedupe_payments(spark, _stream_source(location, "payments"), f"{root}/out",
+                                  f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(SCHEMAS["payments"]).parquet(f"{root}/out")
+
+
+def stream_daily_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the payments to completion; the stored running totals per day and method."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-daily-payments")
+    streams.start_daily_payments(spark, _stream_source(location, "payments"), f"{root}/totals",
+                                 f"{root}/checkpoint").awaitTermination()
+    return streams.read_daily_payments(spark, f"{root}/totals")
+
+
+def stream_order_state_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the exported order records to completion; the stored latest state per order."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-order-state")
+    source = f"{location.rstrip('/')}/shop_export_records.parquet*"
+    streams.start_order_state_upsert(spark, source, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return streams.read_order_state(spark, f"{root}/state")
+
+
+def stream_hourly_orders_watermarked(spark: SparkSession, location: str, lateness: str = "10 days") -> DataFrame:
+    """Stream completed orders to completion; the final hourly rows emitted so far."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-hourly-orders")
+    totals = sales.order_totals(_tables(spark, location))
+    streams.start_hourly_orders(spark, _stream_source(location, "orders"), totals, f"{root}/out",
+                                f"{root}/checkpoint", lateness).awaitTermination()
+    return spark.read.schema(streams.HOURLY_SCHEMA).parquet(f"{root}/out")
+
+
+def stream_lapse_alerts(spark: SparkSession, location: str, days: int = 90) -> DataFrame:
+    """Stream completed orders to completion; one alert per lapse passed by the watermark."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-lapse-alerts")
+    streams.start_lapse_alerts(spark, _stream_source(location, "orders"), f"{root}/out",
+                               f"{root}/checkpoint", days).awaitTermination()
+    return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{root}/out")
