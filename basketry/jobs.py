@@ -8,13 +8,15 @@ exact copies and must count once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketry.plans import breakdowns, customers, loading, quality, sales
+from basketry.plans import breakdowns, customers, estimates, loading, quality, sales
 from basketry.schema import SCHEMAS, STORED_NAMES, Tables
 from basketry.session import configure, scratch_folder
-from basketry.sources import exports, snapshots
+from basketry.sources import exports, layout, snapshots
 from basketry.sources.tables import read_export_records, scan_tables
 from basketry.streaming import jobs as streams
 
@@ -364,3 +366,67 @@ def stream_lapse_alerts(spark: SparkSession, location: str, days: int = 90) -> D
     streams.start_lapse_alerts(spark, _stream_source(location, "orders"), f"{root}/out",
                                f"{root}/checkpoint", days).awaitTermination()
     return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{root}/out")
+
+
+def approx_monthly_buyers(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_monthly_buyers(_tables(spark, location))
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(_tables(spark, location))
+
+
+def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_top_products(_tables(spark, location))
+
+
+def sample_orders_by_month(spark: SparkSession, location: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return estimates.sample_orders_by_month(_tables(spark, location), fraction, seed)
+
+
+def clustered_layout_write(spark: SparkSession, location: str, root: str | None = None,
+                           database: str = "basketry_layouts", buckets: int | None = None) -> DataFrame:
+    """Write the report layouts; rows per stored layout, read back from where they were written."""
+    configure(spark)
+    root = root or scratch_folder(spark, "layouts")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = _tables(spark, location)
+    layout.write_report_layouts(spark, tables, root, database, buckets)
+    counts = [
+        spark.table(f"{database}.orders_by_customer").groupBy().count().select(F.lit("orders_by_customer").alias("layout"), F.col("count").alias("rows")),
+        layout.completed_orders_from_layout(spark, root).groupBy().count().select(F.lit("completed_orders_by_time").alias("layout"), F.col("count").alias("rows")),
+        spark.table(f"{database}.lines_by_order").groupBy().count().select(F.lit("lines_by_order").alias("layout"), F.col("count").alias("rows")),
+        spark.table(f"{database}.returns_by_line").groupBy().count().select(F.lit("returns_by_line").alias("layout"), F.col("count").alias("rows")),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+REPORTS = {
+    "monthly_kpis": sales.monthly_kpis,
+    "category_profitability": sales.category_profitability,
+    "cohort_retention": customers.cohort_retention,
+    "rfm_segments": lambda t: customers.rfm_segments(t, REPORT_DATE),
+    "top_returned_products": sales.top_returned_products,
+    "channel_conversion": sales.channel_conversion,
+    "lapsed_customers": lambda t: customers.lapsed_customers(t, REPORT_DATE),
+    "new_vs_returning_revenue": customers.new_vs_returning_revenue,
+}
+
+
+def report_suite(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Run the eight reports over one snapshot of the tables and store each result set.
+
+    The tables are first stored as one committed snapshot, so every report
+    reads the same data even if the source changes meanwhile. Returns rows
+    per stored report.
+    """
+    configure(spark)
+    target = (target or scratch_folder(spark, "report-suite")).rstrip("/")
+    snapshots.write_snapshot(_raw(spark, location), f"{target}/input")
+    tables = snapshots.read_latest_snapshot(spark, f"{target}/input").distinct_rows()
+    counts = []
+    for name, report in REPORTS.items():
+        report(tables).write.mode("overwrite").parquet(f"{target}/{name}")
+        counts.append(spark.read.parquet(f"{target}/{name}").groupBy().count().select(
+            F.lit(name).alias("report"), F.col("count").alias("rows")))
+    return reduce(lambda a, b: a.unionByName(b), counts)
