@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+
 import re
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run on Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPACES = re.compile(r"\s+")
 
 

@@ -23,15 +23,19 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
     """Each customer's row with the latest registered_at (null oldest).
 
     Ties go to the smallest city, then channel, nulls first. `versions`
-    counts the distinct rows the id had.
+    counts the distinct rows the id had. Columns derived from the four
+    (such as a folded city key) are carried along.
     """
+    extra = [c for c in customers.columns
+             if c not in ("customer_id", "registered_at", "city", "acquisition_channel")]
     distinct_rows = customers.groupBy(*customers.columns).agg(F.count("*").alias("_copies"))
     pick = F.struct(
         newest_first("registered_at").alias("k"),
-        F.col("city"), F.col("acquisition_channel"), F.col("registered_at"),
+        F.col("city"), F.col("acquisition_channel"), F.col("registered_at"), *extra,
     )
     return (
         distinct_rows.groupBy("customer_id")
         .agg(F.min(pick).alias("p"), F.count("*").alias("versions"))
-        .select("customer_id", "p.registered_at", "p.city", "p.acquisition_channel", "versions")
+        .select("customer_id", "p.registered_at", "p.city", "p.acquisition_channel",
+                *[f"p.{c}" for c in extra], "versions")
     )

@@ -30,13 +30,15 @@ def with_grand_total(df: DataFrame, total: DataFrame) -> DataFrame:
     ).drop("__one")
 
 
-def _monthly_by_customer_attribute(t: Tables, attribute: Column, name: str) -> DataFrame:
+def _monthly_by_customer_attribute(t: Tables, attribute: Column, name: str,
+                                   customers: DataFrame | None = None) -> DataFrame:
     per_customer_month = (
         order_grain(t)
         .groupBy("customer_id", month_start("ordered_at").alias("month"))
         .agg(F.count("*").alias("_orders"), F.sum("order_revenue").alias("_revenue"))
     )
-    people = latest_customer_rows(t.customers).select("customer_id", attribute.alias(name))
+    people = latest_customer_rows(customers if customers is not None else t.customers).select(
+        "customer_id", attribute.alias(name))
     return (
         per_customer_month.join(people, "customer_id", "left")
         .groupBy("month", name)
@@ -50,8 +52,15 @@ def _monthly_by_customer_attribute(t: Tables, attribute: Column, name: str) -> D
 
 
 def monthly_revenue_by_city(t: Tables) -> DataFrame:
-    """Monthly buyers, orders and revenue per city, spellings folded to one key."""
-    return _monthly_by_customer_attribute(t, folded_key("city"), "city_key").select(
+    """Monthly buyers, orders and revenue per city, spellings folded to one key.
+
+    The fold runs once per distinct spelling; adaptive execution broadcasts
+    that small side when it meets the customer rows.
+    """
+    spellings = t.customers.select("city").distinct().withColumn("city_key", folded_key("city"))
+    keyed = t.customers.join(spellings, t.customers["city"].eqNullSafe(spellings["city"]), "left").select(
+        t.customers["*"], "city_key")
+    return _monthly_by_customer_attribute(t, F.col("city_key"), "city_key", keyed).select(
         "month", "city_key", "buyers", "orders", "revenue")
 
 

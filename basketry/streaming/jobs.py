@@ -8,9 +8,12 @@ the last committed micro-batch.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,10 @@ from basketry.sources import exports
 from basketry.sources.tables import EXPORT_SCHEMA
 from basketry.streaming.tables import BucketedTable, VersionedTable
 
+# Functions of this module run on Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAILY_SCHEMA = T.StructType([
     T.StructField("paid_date", T.DateType()),
     T.StructField("payment_method", T.StringType()),
@@ -94,7 +101,7 @@ def _newest_order_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_order_state_upsert(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                             buckets: int = 64, max_files: int | None = None,
+                             buckets: int | None = None, max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Keep the latest state of each order from exported order records.
 
@@ -102,6 +109,7 @@ def start_order_state_upsert(spark: SparkSession, source: str, table_root: str,
     per order is merged into a bucketed table; a record older than the
     stored one never overwrites it, so replays and late records are safe.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = BucketedTable(spark, table_root, "order_id", buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
