@@ -1,0 +1,48 @@
+"""Generated shop tables are valid, reproducible and load end to end."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from basketry.plans import customers, loading, quality, sales
+from basketry.sources.csv_files import read_csv_tables, write_csv_tables
+from basketry.sources.generate import generate_tables
+from tests.compare import normalise
+
+
+def test_generated_tables_pass_every_rule(spark):
+    t = generate_tables(spark, customers=300, orders=2000, per_category=8)
+    report = quality.validation_report(t).collect()
+    assert len(report) == 52
+    assert [r for r in report if r["violations"]] == []
+    counts = {r["table_name"]: r["rows"] for r in quality.table_row_counts(t).collect()}
+    assert counts["shop_customers"] == 300 and counts["shop_orders"] == 2000 and counts["shop_products"] == 40
+    lines = t.order_items.join(t.orders, "order_id")
+    assert lines.where(F.col("status") != "completed").count() == 0
+    per_order = t.order_items.groupBy("order_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"))
+    assert per_order.where(F.col("n") != F.col("d")).count() == 0
+    assert per_order.agg(F.max("n")).collect()[0][0] <= 4
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("2", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            t = generate_tables(spark, customers=120, orders=500, per_category=4, seed=7)
+            results.append({name: normalise(tuple(r) for r in df.collect()) for name, df in t.items()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
+
+
+def test_generate_export_load_and_report(spark, scratch_dir):
+    t = generate_tables(spark, customers=200, orders=1500, per_category=8, seed=3)
+    folder = str(scratch_dir / "generated-csv")
+    write_csv_tables(t, folder)
+    back = read_csv_tables(spark, folder).distinct_rows()
+    assert [r for r in quality.validation_report(back).collect() if r["violations"]] == []
+    assert sales.monthly_kpis(back).count() > 0
+    assert customers.rfm_segments(back, "2026-01-01").count() > 0
+    assert sales.category_profitability(back).count() == 5
