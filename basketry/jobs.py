@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.plans import breakdowns, customers, estimates, loading, quality, sales
+from basketry.plans import breakdowns, customers, estimates, loading, models, quality, sales
 from basketry.schema import SCHEMAS, STORED_NAMES, Tables
 from basketry.session import configure, scratch_folder
 from basketry.sources import exports, layout, snapshots
@@ -430,3 +430,18 @@ def report_suite(spark: SparkSession, location: str, target: str | None = None)
         counts.append(spark.read.parquet(f"{target}/{name}").groupBy().count().select(
             F.lit(name).alias("report"), F.col("count").alias("rows")))
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+CHURN_CUTOFF = "2025-10-03T00:00:00"
+
+
+def churn_prediction(spark: SparkSession, location: str, cutoff: str = CHURN_CUTOFF,
+                     model_path: str | None = None) -> DataFrame:
+    """Churn probability per buyer before the cutoff; the fitted model is stored."""
+    configure(spark)
+    model_path = model_path or scratch_folder(spark, "churn-model")
+    return models.churn_prediction(_tables(spark, location), cutoff, model_path)
+
+
+def kmeans_customer_clusters(spark: SparkSession, location: str, as_of=REPORT_DATE, k: int = 4) -> DataFrame:
+    return models.kmeans_customer_clusters(_tables(spark, location), as_of, k)
