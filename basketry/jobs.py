@@ -445,3 +445,15 @@ def churn_prediction(spark: SparkSession, location: str, cutoff: str = CHURN_CUT
 
 def kmeans_customer_clusters(spark: SparkSession, location: str, as_of=REPORT_DATE, k: int = 4) -> DataFrame:
     return models.kmeans_customer_clusters(_tables(spark, location), as_of, k)
+
+
+def customer_value_forecast(spark: SparkSession, location: str, cutoff: str = CHURN_CUTOFF) -> DataFrame:
+    return models.customer_value_forecast(_tables(spark, location), cutoff)
+
+
+def monthly_revenue_forecast(spark: SparkSession, location: str, horizon: int = 3) -> DataFrame:
+    return models.monthly_revenue_forecast(_tables(spark, location), horizon)
+
+
+def return_risk_model(spark: SparkSession, location: str, cutoff: str = CHURN_CUTOFF) -> DataFrame:
+    return models.return_risk_model(_tables(spark, location), cutoff)

@@ -33,3 +33,33 @@ def test_kmeans_assigns_every_buyer_once(spark, small_dir):
     rfm_buyers = jobs.customer_rfm_scores(spark, small_dir).count()
     assert clusters.count() == rfm_buyers == clusters.select("customer_id").distinct().count()
     assert {r[0] for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_customer_value_forecast_beats_the_best_constant(spark):
+    location = str(data_root() / "sf0.01")
+    t = jobs._tables(spark, location)
+    forecast = models.customer_value_forecast(t, CUTOFF)
+    assert forecast.count() == models.churn_features(t, [CUTOFF]).count()
+    assert forecast.where(F.col("forecast_revenue_90d") < 0).count() == 0
+    actual = (t.orders.where((F.col("status") == "completed") & (F.col("ordered_at") >= F.lit(CUTOFF))
+                             & (F.col("ordered_at") < F.lit(CUTOFF + dt.timedelta(days=90)))).select("order_id", "customer_id")
+              .join(jobs.sales.order_totals(t).select("order_id", "order_revenue"), "order_id")
+              .groupBy("customer_id").agg(F.sum("order_revenue").cast("double").alias("actual")))
+    joined = forecast.join(actual, "customer_id", "left").fillna(0.0, ["actual"])
+    mean = joined.agg(F.avg("actual")).collect()[0][0]
+    model_sq, constant_sq = joined.agg(F.avg((F.col("forecast_revenue_90d") - F.col("actual")) ** 2),
+                                       F.avg((F.lit(mean) - F.col("actual")) ** 2)).collect()[0]
+    assert model_sq < constant_sq
+
+
+def test_monthly_forecast_covers_the_next_three_months(spark, small_dir):
+    rows = jobs.monthly_revenue_forecast(spark, small_dir).collect()
+    assert [r["month"] for r in rows] == [dt.date(2026, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)]
+    assert all(r["forecast_revenue"] >= 0 for r in rows)
+
+
+def test_return_risk_scores_every_completed_line(spark, small_dir):
+    t = jobs._tables(spark, small_dir)
+    scored = models.return_risk_model(t, CUTOFF)
+    assert scored.count() == jobs.sales.sales_lines(t).count() == scored.select("order_item_id").distinct().count()
+    assert scored.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
