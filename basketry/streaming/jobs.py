@@ -160,27 +160,29 @@ STATE_SCHEMA = "last_order_at timestamp, alerted boolean"
 def _lapse_state(days: int):
     gap = dt.timedelta(days=days)
 
+    def alert(customer_id, last):
+        return pd.DataFrame({"customer_id": [customer_id], "last_order_at": [last], "lapsed_at": [last + gap]})
+
     def step(key, batches, state: GroupState):
         (customer_id,) = key
         if state.hasTimedOut:
             last, alerted = state.get
             state.update((last, True))
             if not alerted:
-                yield pd.DataFrame({"customer_id": [customer_id], "last_order_at": [last],
-                                    "lapsed_at": [last + gap]})
+                yield alert(customer_id, last)
             return
-        newest = None
-        for pdf in batches:
-            m = pdf["ordered_at"].max()
-            newest = m if newest is None or m > newest else newest
+        times = sorted(t for pdf in batches for t in pdf["ordered_at"].tolist())
         last, alerted = state.get if state.exists else (None, False)
-        if last is None or (newest is not None and newest > last):
-            last, alerted = newest, False
+        for t in times:
+            if last is not None and t <= last:
+                continue
+            if last is not None and not alerted and t - last >= gap:
+                yield alert(customer_id, last)
+            last, alerted = t, False
         deadline = int((pd.Timestamp(last) + gap).timestamp() * 1000)
         if not alerted and deadline <= state.getCurrentWatermarkMs():
             alerted = True
-            yield pd.DataFrame({"customer_id": [customer_id], "last_order_at": [last],
-                                "lapsed_at": [last + gap]})
+            yield alert(customer_id, last)
         state.update((last, alerted))
         if not alerted:
             state.setTimeoutTimestamp(deadline)
@@ -190,11 +192,12 @@ def _lapse_state(days: int):
 def start_lapse_alerts(spark: SparkSession, orders_source: str, sink: str, checkpoint: str,
                        days: int = 90, lateness: str = "10 days", max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Alert once per customer whose last completed order is `days` behind the event-time watermark.
+    """Alert once per lapse: a customer passing `days` without a new completed order.
 
-    Per customer the state is the last order time and whether the lapse was
-    already alerted; an event-time timer fires when the watermark passes
-    last order + `days`. A new order re-arms the timer.
+    Per customer the state is the last order time and whether its lapse was
+    already alerted. A gap of `days` or more between two orders alerts when
+    the later order arrives; otherwise an event-time timer fires once the
+    watermark passes last order + `days`. A new order re-arms the timer.
     """
     orders = (read_stream(spark, orders_source, SCHEMAS["orders"], max_files)
               .where(F.col("status") == COMPLETED).select("customer_id", "ordered_at")

@@ -76,3 +76,40 @@ def test_order_state_upsert_matches_python_across_batches(spark, small_dir, scra
                                          buckets=4, max_files=1).awaitTermination()
     got = streams.read_order_state(spark, str(root / "state"))
     assert normalise(tuple(r) for r in got.collect()) == _python_order_state(small_dir)
+
+
+def test_hourly_orders_equal_batch_hours_behind_the_watermark(spark, small_dir, scratch_dir):
+    from basketry import jobs
+
+    root = scratch_dir / "stream-hourly"
+    totals = jobs.sales.order_totals(jobs._tables(spark, small_dir))
+    streams.start_hourly_orders(spark, f"{small_dir}/shop_orders.parquet*", totals, str(root / "out"),
+                                str(root / "ck"), lateness="30 days").awaitTermination()
+    got = {(r[0], r[2], r[3]) for r in spark.read.schema(streams.HOURLY_SCHEMA).parquet(str(root / "out")).collect()}
+    orders = jobs._tables(spark, small_dir).orders.where(F.col("status") == "completed")
+    horizon = orders.agg(F.max("ordered_at")).collect()[0][0] - __import__("datetime").timedelta(days=30)
+    want = (orders.join(totals.select("order_id", "order_revenue"), "order_id", "left")
+            .groupBy(F.window("ordered_at", "1 hour").alias("w"))
+            .agg(F.count("*").alias("n"), F.round(F.sum(F.coalesce("order_revenue", F.lit(0))), 2).cast("decimal(38,2)").alias("rev"))
+            .where(F.col("w.end") <= F.lit(horizon)).select("w.start", "n", "rev"))
+    assert {tuple(r) for r in want.collect()} == got
+
+
+def test_lapse_alerts_once_per_lapse(spark, scratch_dir):
+    import datetime as dt
+
+    day = lambda d: dt.datetime(2024, 1, 1) + dt.timedelta(days=d)
+    # made-up orders for the test: A lapses after day 0 and after day 200;
+    # B never lapses until its last order; C keeps the watermark moving.
+    rows = [("OA1", "A", day(0)), ("OA2", "A", day(200)), ("OB1", "B", day(0)), ("OB2", "B", day(60)),
+            ("OB3", "B", day(120)), ("OC1", "C", day(400))]
+    source = scratch_dir / "stream-lapse-source"
+    for i, chunk in enumerate((rows[:3], rows[3:5], rows[5:])):
+        spark.createDataFrame([(o, c, t, "completed", 1, None) for o, c, t in chunk], SCHEMAS["orders"]) \
+            .coalesce(1).write.mode("append").parquet(str(source))
+    root = scratch_dir / "stream-lapse"
+    streams.start_lapse_alerts(spark, str(source), str(root / "out"), str(root / "ck"), days=90,
+                               lateness="0 seconds", max_files=1).awaitTermination()
+    got = sorted((r["customer_id"], r["last_order_at"]) for r in
+                 spark.read.schema(streams.ALERT_SCHEMA).parquet(str(root / "out")).collect())
+    assert got == [("A", day(0)), ("A", day(200)), ("B", day(120))]
