@@ -142,12 +142,41 @@ class Tables:
         """Apply fn(name, df) to every table."""
         return replace(self, **{name: fn(name, df) for name, df in self.items()})
 
-    def distinct_rows(self) -> "Tables":
+    def distinct_rows(self, rows_share_ids: bool = True) -> "Tables":
         """Exact de-duplication of every table.
 
         Each table is hash-partitioned on the key its later joins use and
         then made distinct; the distinct aggregate is satisfied by that
         partitioning, so de-duplication and the following join share one
         shuffle.
+
+        With `rows_share_ids` (the shop's export guarantees it), order, line
+        and payment rows that share their id are exact copies and refund ids
+        never repeat. De-duplicating those tables on their id (plus the
+        columns reports filter on, so filters still reach the scan) is then
+        the same as full-row de-duplication, and columns a report does not
+        read are pruned from the scan; refunds need no pass at all.
         """
-        return self.map(lambda name, df: df.repartition(CLUSTER_KEY[name]).distinct())
+        if not rows_share_ids:
+            return self.map(lambda name, df: df.repartition(CLUSTER_KEY[name]).distinct())
+
+        def dedupe(name: str, df: DataFrame) -> DataFrame:
+            if name in SINGLE_ROW_IDS:
+                return df
+            keyed = df.repartition(CLUSTER_KEY[name])
+            if name in COPY_KEYS:
+                return keyed.dropDuplicates(COPY_KEYS[name])
+            return keyed.distinct()
+
+        return self.map(dedupe)
+
+
+# Columns that identify a row in tables whose rows sharing an id are copies;
+# the id comes with the columns reports filter on.
+COPY_KEYS = {
+    "orders": ["order_id", "customer_id", "ordered_at", "status"],
+    "order_items": ["order_id", "order_item_id"],
+    "payments": ["order_id", "payment_id"],
+}
+# Tables whose id never repeats, so every row is already distinct.
+SINGLE_ROW_IDS = {"returns"}
