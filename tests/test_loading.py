@@ -14,7 +14,7 @@ from basketry import jobs
 from basketry.plans import loading
 from basketry.schema import CSV_FILES, SCHEMAS, STORED_NAMES, Tables
 from basketry.sources import exports, snapshots
-from basketry.sources.csv_files import read_csv_tables, write_csv_tables
+from basketry.sources.csv_files import read_csv_tables
 from basketry.sources.tables import scan_tables
 from tests.compare import normalise
 from tests.reference_parsing import parse_record, split_csv
