@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import month_start
+from basketry.functions.draws import draw
 from basketry.functions.money import round_money
 from basketry.plans.breakdowns import with_grand_total
 from basketry.plans.sales import completed_orders, order_grain, sales_lines
@@ -63,11 +64,10 @@ def approx_top_products(t: Tables, share: float = 0.01) -> DataFrame:
 def sample_orders_by_month(t: Tables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of completed orders with lines, with their values.
 
-    Each order is kept when a 53-bit hash of (seed, order_id) falls below
+    Each order is kept when its draw from (seed, order_id) falls below
     `fraction`, so the sample depends on nothing but the seed and the id.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(2**53)).cast("double") / float(2**53)
-    return order_grain(t).where(draw < fraction).select(
+    return order_grain(t).where(draw(seed, "sample", F.col("order_id")) < fraction).select(
         "order_id", month_start("ordered_at").alias("month"),
         round_money(F.col("order_revenue")).alias("order_value"),
     )
