@@ -385,10 +385,14 @@ def sample_orders_by_month(spark: SparkSession, location: str, fraction: float =
 
 
 def clustered_layout_write(spark: SparkSession, location: str, root: str | None = None,
-                           database: str = "basketry_layouts", buckets: int | None = None) -> DataFrame:
-    """Write the report layouts; rows per stored layout, read back from where they were written."""
+                           database: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Write the report layouts; rows per stored layout, read back from where they were written.
+
+    Without a root and database, both are new for this run.
+    """
     configure(spark)
     root = root or scratch_folder(spark, "layouts")
+    database = database or f"basketry_layouts_{root.rsplit('-', 1)[-1][:12]}"
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = _tables(spark, location)
     layout.write_report_layouts(spark, tables, root, database, buckets)
@@ -426,7 +430,7 @@ def report_suite(spark: SparkSession, location: str, target: str | None = None)
     tables = snapshots.read_latest_snapshot(spark, f"{target}/input").distinct_rows()
     counts = []
     for name, report in REPORTS.items():
-        report(tables).write.mode("overwrite").parquet(f"{target}/{name}")
+        report(tables).write.mode("errorifexists").parquet(f"{target}/{name}")
         counts.append(spark.read.parquet(f"{target}/{name}").groupBy().count().select(
             F.lit(name).alias("report"), F.col("count").alias("rows")))
     return reduce(lambda a, b: a.unionByName(b), counts)

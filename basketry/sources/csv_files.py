@@ -34,10 +34,13 @@ WRITE_OPTIONS = {
 
 
 def write_csv_table(df: DataFrame, folder: str, table: str) -> str:
-    """Write one table as headed CSV in its declared column order; returns the path."""
+    """Write one table as headed CSV in its declared column order; returns the path.
+
+    The file must not exist yet; nothing already stored is replaced.
+    """
     path = f"{folder.rstrip('/')}/{CSV_FILES[table]}"
     columns = [f.name for f in SCHEMAS[table].fields]
-    df.select(*columns).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.select(*columns).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 

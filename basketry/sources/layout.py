@@ -22,14 +22,14 @@ from basketry.schema import Tables
 
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int, by: str, sort: list[str]) -> None:
     """Write `df` as a catalog table bucketed by `by`, sorted by `sort`, with files under `path`."""
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    (df.write.mode("errorifexists").format("parquet").option("path", path)
      .bucketBy(buckets, by).sortBy(*sort).saveAsTable(table))
 
 
 def write_partitioned_by_time(df: DataFrame, path: str, partition: str, time_col: str) -> None:
     """Partition by `partition`; rows sorted by time within each file for min/max pruning."""
     (df.repartitionByRange(partition, time_col).sortWithinPartitions(partition, time_col)
-     .write.mode("overwrite").partitionBy(partition).parquet(path))
+     .write.mode("errorifexists").partitionBy(partition).parquet(path))
 
 
 def write_report_layouts(spark: SparkSession, tables: Tables, root: str, database: str, buckets: int) -> list[str]:

@@ -24,7 +24,7 @@ from basketry.functions.calendar import utc_date
 from basketry.schema import COMPLETED, SCHEMAS
 from basketry.sources import exports
 from basketry.sources.tables import EXPORT_SCHEMA
-from basketry.streaming.tables import BucketedTable, VersionedTable
+from basketry.streaming.tables import BatchResults
 
 # Functions of this module run on Python workers; ship them by value so the
 # workers need not have this package installed.
@@ -64,31 +64,39 @@ def start_dedupe_payments(spark: SparkSession, source: str, sink: str, checkpoin
 
 def start_daily_payments(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running totals per UTC day and method of first-arrival payments, stored per batch."""
-    table = VersionedTable(spark, table_root, DAILY_SCHEMA)
+    """Running totals per UTC day and method of first-arrival payments.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    Each micro-batch stores its own per-day totals once; the running totals
+    are their sum (`read_daily_payments`).
+    """
+    results = BatchResults(spark, table_root, DAILY_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy(utc_date("paid_at").alias("paid_date"), "payment_method").agg(
-            F.count("*").alias("payments"), F.sum("amount").alias("amount"))
-        totals = (
-            table.read(before=batch_id).unionByName(delta)
-            .groupBy("paid_date", "payment_method")
-            .agg(F.sum("payments").cast("bigint").alias("payments"),
-                 F.sum("amount").cast(T.DecimalType(38, 2)).alias("amount"))
-        )
-        table.write(totals, batch_id)
+            F.count("*").cast("bigint").alias("payments"),
+            F.sum("amount").cast(T.DecimalType(38, 2)).alias("amount"))
+        results.write(delta, batch_id)
 
     payments = read_stream(spark, source, SCHEMAS["payments"], max_files).where(F.col("paid_at").isNotNull())
-    writer = (payments.dropDuplicates(["payment_id"]).writeStream.foreachBatch(upsert)
+    writer = (payments.dropDuplicates(["payment_id"]).writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
 def read_daily_payments(spark: SparkSession, table_root: str) -> DataFrame:
-    return VersionedTable(spark, table_root, DAILY_SCHEMA).read()
+    return (
+        BatchResults(spark, table_root, DAILY_SCHEMA).read()
+        .groupBy("paid_date", "payment_method")
+        .agg(F.sum("payments").cast("bigint").alias("payments"),
+             F.sum("amount").cast(T.DecimalType(38, 2)).alias("amount"))
+    )
 
 
 ORDER_FIELDS = [f.name for f in SCHEMAS["orders"].fields]
+ORDER_STATE_SCHEMA = T.StructType(
+    list(SCHEMAS["orders"].fields)
+    + [T.StructField("export_day", T.IntegerType()), T.StructField("source_record_id", T.LongType())]
+)
 
 
 def _newest_order_rows(rows: DataFrame) -> DataFrame:
@@ -101,31 +109,31 @@ def _newest_order_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_order_state_upsert(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                             buckets: int | None = None, max_files: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the latest state of each order from exported order records.
 
-    Identical records count once (first arrival). Each batch's newest record
-    per order is merged into a bucketed table; a record older than the
-    stored one never overwrites it, so replays and late records are safe.
+    Identical records count once (first arrival). Each micro-batch stores its
+    newest record per order; the table's state is the newest stored row per
+    order (`read_order_state`), so a record older than one already stored
+    never wins, and replays and late records are safe.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = BucketedTable(spark, table_root, "order_id", buckets)
+    results = BatchResults(spark, table_root, ORDER_STATE_SCHEMA)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         parsed = exports.parse_records(batch, "orders", ["record_id", "export_day"])
         clean = parsed.where((F.size("parse_errors") == 0) & F.col("order_id").isNotNull()).select(
             *ORDER_FIELDS, "export_day", F.col("record_id").alias("source_record_id"))
-        table.merge(_newest_order_rows(clean), _newest_order_rows)
+        results.write(_newest_order_rows(clean).select(*ORDER_STATE_SCHEMA.fieldNames()), batch_id)
 
     records = read_stream(spark, source, EXPORT_SCHEMA, max_files).where(F.col("file_name") == "orders.csv")
-    writer = (records.dropDuplicates(["file_name", "record"]).writeStream.foreachBatch(upsert)
+    writer = (records.dropDuplicates(["file_name", "record"]).writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
 def read_order_state(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(table_root).select(*ORDER_FIELDS, F.col("source_record_id").cast("bigint"))
+    stored = BatchResults(spark, table_root, ORDER_STATE_SCHEMA).read()
+    return _newest_order_rows(stored).select(*ORDER_FIELDS, F.col("source_record_id").cast("bigint"))
 
 
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, orders bigint, revenue decimal(38,2)"

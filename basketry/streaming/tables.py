@@ -1,84 +1,58 @@
-"""Stored tables kept up to date by streaming micro-batches.
-
-Two kinds of sink table, both replay-safe:
-
-* `VersionedTable`: small tables (running totals) rewritten whole per batch
-  into `batch=<id>/` with a commit marker. A replayed batch rebuilds from the
-  version before it, so it writes the same result again.
-* `BucketedTable`: large keyed tables, partitioned by a hash bucket of the
-  key. A batch rewrites only the buckets its keys fall in (dynamic
-  partition overwrite), after a reliable checkpoint cuts the read of the
-  old buckets from the write.
+"""Stored results of streaming micro-batches that survive replays and lost executors.
+
+Each micro-batch writes its result into a new folder
+`batch=<id>/attempt=<uuid>/` and then a commit marker. A batch id that
+already has a committed attempt is skipped, so a micro-batch replayed after
+a failure adds nothing; an attempt without a marker is never read. Nothing
+is rewritten or removed: readers combine the committed batch results (sums
+for running totals, the newest row per key for latest state).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.session import checkpoint_dir
 from basketry.sources.snapshots import _fs
 
 MARKER = "_COMMITTED"
 
 
-class VersionedTable:
+class BatchResults:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _committed(self) -> list[int]:
+    def committed(self) -> dict[int, str]:
+        """Batch id → the folder of its first committed attempt."""
         fs, root = _fs(self.spark, self.root)
+        found: dict[int, str] = {}
         if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (older than batch `before`, if given)."""
-        ids = [i for i in self._committed() if before is None or i < before]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={ids[-1]}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.root}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(folder)
+            return found
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for batch in fs.listStatus(root):
+            name = batch.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            for attempt in sorted(fs.listStatus(batch.getPath()), key=lambda s: s.getPath().getName()):
+                if fs.exists(path(attempt.getPath(), MARKER)):
+                    found.setdefault(int(name.split("=", 1)[1]), attempt.getPath().toString())
+        return found
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Store one batch's result unless that batch is already committed; True if written."""
+        if batch_id in self.committed():
+            return False
+        folder = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
         fs, marker = _fs(self.spark, f"{folder}/{MARKER}")
-        fs.create(marker, True).close()
-
-
-class BucketedTable:
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int):
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
-
-    def bucket_of(self, col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        fs, root = _fs(self.spark, self.root)
-        return fs.exists(root)
+        fs.create(marker, False).close()
+        return True
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets touched by `changes` with combine(old rows ∪ changes)."""
-        changes = changes.withColumn("bucket", self.bucket_of(self.key))
-        if self.exists():
-            touched = changes.select("bucket").distinct()
-            old = self.read().join(touched, "bucket", "left_semi")
-            rows = old.unionByName(changes, allowMissingColumns=True)
-        else:
-            rows = changes
-        checkpoint_dir(self.spark)
-        merged = combine(rows).withColumn("bucket", self.bucket_of(self.key)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
+        """All committed batch results, one DataFrame."""
+        folders = list(self.committed().values())
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
