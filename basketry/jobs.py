@@ -302,19 +302,13 @@ def write_csv_export(spark: SparkSession, location: str, folder: str | None = No
     return loading.write_csv_export(_raw(spark, location), folder)
 
 
-def read_latest_snapshot(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rows per table of the newest committed snapshot under `root`.
 
-    Without a root, the tables at `location` are first stored as a snapshot
-    in a new folder under the checkpoint dir, next to a snapshot left
-    without its commit marker, which the reader must skip.
+    A snapshot a stopped or failed load left without its commit marker is
+    never read.
     """
-    if root is None:
-        root = scratch_folder(spark, "snapshots")
-        tables = _raw(spark, location)
-        snapshots.write_snapshot(tables, root, "00000000T000000000000Z-committed")
-        half = f"{root}/{snapshots.PREFIX}99999999T999999999999Z-unfinished"
-        tables.customers.limit(1).write.parquet(f"{half}/{STORED_NAMES['customers']}.parquet")
+    configure(spark)
     return quality.table_row_counts(snapshots.read_latest_snapshot(spark, root))
 
 
