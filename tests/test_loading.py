@@ -17,7 +17,7 @@ from basketry.sources import exports, snapshots
 from basketry.sources.csv_files import read_csv_tables
 from basketry.sources.tables import scan_tables
 from tests.compare import normalise
-from tests.reference_parsing import parse_record, split_csv
+from tests.python_parsing import parse_record, split_csv
 
 TABLES = list(SCHEMAS)
 

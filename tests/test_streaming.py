@@ -12,7 +12,7 @@ from basketry.schema import SCHEMAS
 from basketry.sources.tables import EXPORT_SCHEMA
 from basketry.streaming import jobs as streams
 from tests.compare import normalise
-from tests.reference_parsing import parse_record
+from tests.python_parsing import parse_record
 
 
 def _chunks(df, order, folder: Path, parts: int = 4) -> list[Path]:
