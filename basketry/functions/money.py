@@ -22,10 +22,6 @@ def line_revenue(quantity: str | Column = "quantity",
     return _col(quantity).cast(T.DecimalType(10, 0)) * _col(unit_price) * (one - _col(discount))
 
 
-def as_decimal(col: Column, scale: int, precision: int = 38) -> Column:
-    return col.cast(T.DecimalType(precision, scale))
-
-
 def round_money(col: Column, places: int = 2) -> Column:
     """Round half away from zero and type as decimal(38, places)."""
     return F.round(col, places).cast(T.DecimalType(38, places))
