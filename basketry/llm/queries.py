@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, packing, personal_data, quality, secret_scan, token_counts, toxicity, url_filter
+from basketry.llm import decontamination, near_copies, packing, personal_data, quality, secret_scan, token_counts, toxicity, url_filter
 
 
 def _tokenizer(name: str) -> str:
@@ -43,6 +43,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(documents_of(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.group_near_copies(documents_of(spark, folder))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages the address lists allow."""
     return url_filter.judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), url_filter.RULES, url_filter.UNWANTED_SITES)
