@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketry.llm.batches import per_document, text_groups
 from basketry.llm.components import connected_components
 from basketry.llm.joins import join_stored, stored
-from basketry.llm.token_table import TokenTable, split_words
+from basketry.llm.token_table import TokenTable, split_words, word_hashes
 
 SHINGLE, PERCENT = 5, 80
 #: 40 keys of 4 minhash values: texts with an overlap of 80 % share none with a chance of less than 1 in 1e9.
@@ -37,11 +37,6 @@ _SHIFTS = _draw.integers(0, 1 << 32, (KEYS * VALUES, 1), dtype=np.uint32)
 _MIX = _draw.integers(1, 1 << 63, VALUES + SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
-def _word_table() -> TokenTable:
-    """Holds one entry per word: its 64-bit hash."""
-    return TokenTable(lambda words: (np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64), np.ones(len(words), dtype=np.int64)), np.uint64)
-
-
 def shingle_sets(table: TokenTable, texts: list[str]) -> list[np.ndarray]:
     """Sorted distinct hashes of the 5-word shingles of each lower-cased text; a shorter text is one shingle."""
     words, owners = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
@@ -146,7 +141,7 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows (part, text_id, text) of the same part."""
-    table, part, ids, sets = _word_table(), None, [], []
+    table, part, ids, sets = TokenTable(word_hashes, np.uint64), None, [], []
 
     def links() -> pa.RecordBatch:
         pairs = links_among(sets) if len(sets) > 1 else []
@@ -195,7 +190,7 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     opened: list[TokenTable] = []
 
     def measure(texts: list[str]) -> list[list]:
-        opened[:] = opened or [_word_table()]
+        opened[:] = opened or [TokenTable(word_hashes, np.uint64)]
         sets = shingle_sets(opened[0], texts)
         ids = [int.from_bytes(xxhash.xxh64_digest(s.tobytes()), "big", signed=True) if len(s) else None for s in sets]
         return [[len(s) for s in sets], ids, [minhash_keys(s) if len(s) else None for s in sets]]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, near_copies, packing, personal_data, quality, secret_scan, token_counts, toxicity, url_filter
+from basketry.llm import decontamination, near_copies, packing, passages, personal_data, quality, secret_scan, token_counts, toxicity, url_filter
 
 
 def _tokenizer(name: str) -> str:
@@ -23,6 +23,11 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.scan_documents(documents_of(spark, folder))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of each document that an earlier one holds too."""
+    return passages.repeated_passages(documents_of(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place and checksum of every training sequence of all documents."""
     return packing.pack_documents(documents_of(spark, folder), _tokenizer("byte_bpe_50k.json"), with_ids=False)

@@ -11,6 +11,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: A table is emptied when it holds so many pieces or characters.
 MOST_PIECES, MOST_CHARACTERS = 400_000, 32 << 20
@@ -66,6 +67,11 @@ def split_words(texts: list[str] | pa.Array) -> tuple[pa.StringArray, np.ndarray
     return words.filter(filled), owners[np.asarray(filled)]
 
 
+def word_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For a table that holds the 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64), np.ones(len(words), dtype=np.int64)
+
+
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
 
