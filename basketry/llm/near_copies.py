@@ -63,27 +63,11 @@ def minhash_keys(shingles: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)).view(np.int64)
 
 
-def overlap_links(first: int, second: int, common: int) -> bool:
+def overlap_links(first, second, common):
+    """Whether sets of these sizes with so many common members link; numbers or arrays."""
     return 100 * common >= PERCENT * (first + second - common)
 
 
-class _Groups:
-    """Union-find over the texts of a task."""
-
-    def __init__(self, size: int):
-        self.parent = list(range(size))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> bool:
-        i, j = self.root(i), self.root(j)
-        self.parent[max(i, j)] = min(i, j)
-        return i != j
-
-
 def _common(first: np.ndarray, second: np.ndarray) -> int:
     at = np.minimum(np.searchsorted(second, first), len(second) - 1)
     return int(np.count_nonzero(second[at] == first))
@@ -96,11 +80,12 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     texts outside the largest group so far need a search: of two texts that
     are not yet connected, one lies outside it.
     """
-    groups, found, leaders = _Groups(len(sets)), [], []
+    group, found, leaders = np.arange(len(sets)), [], []
 
     def link(i: int, j: int) -> None:
-        if groups.join(i, j):
+        if group[i] != group[j]:
             found.append((i, j))
+            group[group == group[i]] = group[j]
 
     for i, own in enumerate(sets):
         for leader in leaders:
@@ -109,8 +94,8 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
                 break
         else:
             leaders = [*leaders, i][-4:]
-    roots = np.array([groups.root(i) for i in range(len(sets))])
-    queries = np.flatnonzero(roots != np.bincount(roots).argmax())
+    of_largest = int(np.flatnonzero(group == np.bincount(group).argmax())[0])
+    queries = np.flatnonzero(group != group[of_largest])
     if not len(queries):
         return found
 
@@ -119,6 +104,8 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     order = np.argsort(shingles, kind="stable")
     shingles, texts = shingles[order], texts[order]
     for query in queries:
+        if group[query] == group[of_largest]:  # linked meanwhile
+            continue
         starts, ends = np.searchsorted(shingles, sets[query]), np.searchsorted(shingles, sets[query], side="right")
         by_length = np.argsort(ends - starts)
         starts, ends = starts[by_length], ends[by_length]
@@ -128,14 +115,13 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         lengths = ends[:short] - starts[:short]
         lists = np.repeat(starts[:short] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         counts = np.bincount(texts[lists], minlength=len(sets))
-        for other in np.flatnonzero(counts >= max(least - long, 1)):
-            if groups.root(other) != groups.root(query):
-                common = int(counts[other])
-                for start, end in zip(starts[short:], ends[short:], strict=True):
-                    at = start + np.searchsorted(texts[start:end], other)
-                    common += at < end and texts[at] == other
-                if overlap_links(sizes[query], sizes[other], common):
-                    link(int(query), int(other))
+        others = np.flatnonzero((counts >= max(least - long, 1)) & (group != group[query]))
+        common = counts[others]
+        for start, end in zip(starts[short:], ends[short:], strict=True) if len(others) else ():
+            at = np.minimum(start + np.searchsorted(texts[start:end], others), end - 1)
+            common += texts[at] == others
+        for other in others[overlap_links(sizes[query], sizes[others], common)]:
+            link(int(query), int(other))
     return found
 
 
