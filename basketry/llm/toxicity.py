@@ -148,7 +148,7 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2)
 
 
 #: Labelled texts of each class that the models are fitted on, at most about so many.
-MOST_LABELLED = 6_000
+MOST_LABELLED = 2_000
 FOLDS, CALIBRATION_FOLD = 5, 4
 
 
