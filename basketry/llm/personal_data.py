@@ -142,6 +142,19 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return joined
 
 
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without white space at its ends, widened where an end cuts a word or number."""
+    while start < end and text[start].isspace():
+        start += 1
+    while start < end and text[end - 1].isspace():
+        end -= 1
+    while 0 < start < end and text[start - 1].isalnum() and text[start].isalnum():
+        start -= 1
+    while start < end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, end
+
+
 def find_personal_data(texts: list[str], model: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
     """Per text the spans of the patterns, and those that only the tagger finds.
 
@@ -154,10 +167,9 @@ def find_personal_data(texts: list[str], model: Tagger | None) -> list[tuple[lis
         edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
         for left, right in zip(edges[:-1], edges[1:], strict=True):
             if tag := tags[left]:
-                value = texts[i][start + left : start + right]
-                span = Span(KINDS[tag - 1], int(start + left + len(value) - len(value.lstrip())), int(start + left + len(value.rstrip())))
+                span = Span(KINDS[tag - 1], *_whole_words(texts[i], int(start + left), int(start + right)))
                 free = all(span.end <= known.start or known.end <= span.start for known in based[i])
-                if free and _PLAUSIBLE[span.kind](value.strip()):
+                if free and _PLAUSIBLE[span.kind](texts[i][span.start : span.end]):
                     added[i].append(span)
     return list(zip(based, added, strict=True))
 

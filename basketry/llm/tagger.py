@@ -147,8 +147,11 @@ def tag_stretches(model: Tagger, stretches: list[np.ndarray]) -> list[np.ndarray
         for row, i in enumerate(group):
             codes[row, : len(stretches[i])] = stretches[i]
         scores, weights = np.zeros((len(group), size, len(model.bias)), dtype=np.float32), np.zeros((size, 1), dtype=np.float32)
-        for start in range(0, size - WINDOW + 1, STRIDE):
-            scores[:, start : start + WINDOW] += weight * emissions(model, codes[:, start : start + WINDOW])
+        starts = np.arange(0, size - WINDOW + 1, STRIDE)
+        windows = codes[:, starts[:, None] + np.arange(WINDOW)].reshape(-1, WINDOW)
+        emitted = np.concatenate([emissions(model, windows[i : i + 2_000]) for i in range(0, len(windows), 2_000)])
+        for start, emission in zip(starts, emitted.reshape(len(group), len(starts), WINDOW, -1).swapaxes(0, 1), strict=True):
+            scores[:, start : start + WINDOW] += weight * emission
             weights[start : start + WINDOW] += weight
         paths = _likeliest(scores / weights, model.transitions)
         for row, i in enumerate(group):
