@@ -137,10 +137,12 @@ def out_of_range_values(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dedupe_exact_rows(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Count exact repeats per table; with a target folder, also write the de-duplicated tables."""
+    """Write one de-duplicated copy of every table to `target` and count the repeats removed.
+
+    The default target is a new folder under the checkpoint dir.
+    """
     raw = _raw(spark, location)
-    if target is not None:
-        quality.write_distinct_tables(raw, target)
+    quality.write_distinct_tables(raw, target or scratch_folder(spark, "distinct-tables"))
     return quality.dedupe_report(raw)
 
 
@@ -266,8 +268,11 @@ def parse_refunds_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_full_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """The 64-rule load report; with a target, replace its tables only if no rule is broken."""
-    return loading.load_full_refresh(_export(spark, location), target)
+    """The 64-rule load report, after replacing the tables under `target` if no rule is broken.
+
+    The default target is a new folder under the checkpoint dir.
+    """
+    return loading.load_full_refresh(_export(spark, location), target or scratch_folder(spark, "full-refresh"))
 
 
 def load_with_quarantine(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

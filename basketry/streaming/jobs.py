@@ -70,6 +70,7 @@ def start_daily_payments(spark: SparkSession, source: str, table_root: str, chec
     are their sum (`read_daily_payments`).
     """
     results = BatchResults(spark, table_root, DAILY_SCHEMA)
+    results.claim(checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy(utc_date("paid_at").alias("paid_date"), "payment_method").agg(
@@ -95,7 +96,7 @@ def read_daily_payments(spark: SparkSession, table_root: str) -> DataFrame:
 ORDER_FIELDS = [f.name for f in SCHEMAS["orders"].fields]
 ORDER_STATE_SCHEMA = T.StructType(
     list(SCHEMAS["orders"].fields)
-    + [T.StructField("export_day", T.IntegerType()), T.StructField("source_record_id", T.LongType())]
+    + [T.StructField("export_day", T.IntegerType()), T.StructField("source_record_id", T.LongType()), T.StructField("record_hash", T.StringType())]
 )
 
 
@@ -108,32 +109,38 @@ def _newest_order_rows(rows: DataFrame) -> DataFrame:
     return best.select("order_id", "v.*")
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Of identical records the one with the lowest record id."""
+    return rows.groupBy("record_hash").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "record_hash"]), "source_record_id").alias("v")).select("v.*", "record_hash")
+
+
 def start_order_state_upsert(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                              max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the latest state of each order from exported order records.
 
-    Identical records count once (first arrival). Each micro-batch stores its
-    newest record per order; the table's state is the newest stored row per
-    order (`read_order_state`), so a record older than one already stored
-    never wins, and replays and late records are safe.
+    Each micro-batch stores its distinct records. Identical records count once,
+    with their lowest record id, in whatever order they arrive; the table's
+    state is then the newest record per order (`read_order_state`). The stream
+    itself keeps no state, so replays and late records are safe.
     """
     results = BatchResults(spark, table_root, ORDER_STATE_SCHEMA)
+    results.claim(checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_records(batch, "orders", ["record_id", "export_day"])
+        parsed = exports.parse_records(batch.withColumn("record_hash", F.sha2("record", 256)), "orders", ["record_id", "export_day", "record_hash"])
         clean = parsed.where((F.size("parse_errors") == 0) & F.col("order_id").isNotNull()).select(
-            *ORDER_FIELDS, "export_day", F.col("record_id").alias("source_record_id"))
-        results.write(_newest_order_rows(clean).select(*ORDER_STATE_SCHEMA.fieldNames()), batch_id)
+            *ORDER_FIELDS, "export_day", F.col("record_id").alias("source_record_id"), "record_hash")
+        results.write(_first_copies(clean).select(*ORDER_STATE_SCHEMA.fieldNames()), batch_id)
 
     records = read_stream(spark, source, EXPORT_SCHEMA, max_files).where(F.col("file_name") == "orders.csv")
-    writer = (records.dropDuplicates(["file_name", "record"]).writeStream.foreachBatch(store)
+    writer = (records.writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
 def read_order_state(spark: SparkSession, table_root: str) -> DataFrame:
     stored = BatchResults(spark, table_root, ORDER_STATE_SCHEMA).read()
-    return _newest_order_rows(stored).select(*ORDER_FIELDS, F.col("source_record_id").cast("bigint"))
+    return _newest_order_rows(_first_copies(stored)).select(*ORDER_FIELDS, F.col("source_record_id").cast("bigint"))
 
 
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, orders bigint, revenue decimal(38,2)"

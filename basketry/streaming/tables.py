@@ -1,16 +1,18 @@
 """Stored results of streaming micro-batches that survive replays and lost executors.
 
 Each micro-batch writes its result into a new folder
-`batch=<id>/attempt=<uuid>/` and then a commit marker. A batch id that
-already has a committed attempt is skipped, so a micro-batch replayed after
-a failure adds nothing; an attempt without a marker is never read. Nothing
-is rewritten or removed: readers combine the committed batch results (sums
-for running totals, the newest row per key for latest state).
+`batch=<id>/attempt=<uuid>/` and then a commit marker. A micro-batch replayed
+after a failure runs again in full, as Spark needs that to save its state, and
+adds another attempt; readers take one committed attempt per batch. Nothing is
+rewritten or removed: readers combine the committed batch results (sums for
+running totals, the newest row per key for latest state). Batch ids are those
+of one checkpoint, so a folder belongs to the stream that first wrote to it.
 """
 
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,15 +42,23 @@ class BatchResults:
                     found.setdefault(int(name.split("=", 1)[1]), attempt.getPath().toString())
         return found
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Store one batch's result unless that batch is already committed; True if written."""
-        if batch_id in self.committed():
-            return False
+    def claim(self, checkpoint: str) -> None:
+        """Mark the folder as that of the stream with this checkpoint; raise if another stream has it."""
+        own = f"_stream-{sha256(checkpoint.rstrip('/').encode()).hexdigest()}"
+        fs, root = _fs(self.spark, self.root)
+        names = [entry.getPath().getName() for entry in fs.listStatus(root)] if fs.exists(root) else []
+        if any(name.startswith("_stream-") and name != own for name in names):
+            raise ValueError(f"{self.root} holds the results of a stream with another checkpoint")
+        if own not in names:
+            fs, marker = _fs(self.spark, f"{self.root}/{own}")
+            fs.create(marker, False).close()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store one attempt at a batch and commit it."""
         folder = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
         fs, marker = _fs(self.spark, f"{folder}/{MARKER}")
         fs.create(marker, False).close()
-        return True
 
     def read(self) -> DataFrame:
         """All committed batch results, one DataFrame."""

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import jobs
+from basketry.functions.parsing import parse_timestamp
 from basketry.plans import loading
+from basketry.plans.quality import table_row_counts
 from basketry.schema import CSV_FILES, SCHEMAS, STORED_NAMES, Tables
 from basketry.sources import exports, snapshots
 from basketry.sources.csv_files import read_csv_tables
@@ -121,17 +123,29 @@ def test_full_refresh_replaces_or_keeps_everything(spark, scratch_dir):
     clean = _records_from_tables(spark, _clean_tables(spark))
     report = loading.load_report(loading.parse_files(clean)).collect()
     assert len(report) == 64 and all(r["violations"] == 0 for r in report)
-    counts = {r["table_name"]: r["rows"] for r in loading.load_full_refresh(clean, target).collect()}
+    assert loading.load_full_refresh(clean, target).collect() == report
+    counts = {r["table_name"]: r["rows"] for r in table_row_counts(snapshots.read_latest_snapshot(spark, target)).collect()}
     assert counts["shop_orders"] == 2 and counts["shop_order_lines"] == 1
     first = snapshots.latest_snapshot(spark, target)
     # made-up broken export: a status outside the allowed list
     dirty = clean.withColumn("record", F.regexp_replace("record", ",cancelled,", ",Cancelled,"))
     with pytest.raises(loading.LoadRejected) as rejected:
-        loading.load_full_refresh(dirty, target)
+        loading.load_full_refresh(dirty, target, fail=True)
     assert ("orders", "allowed:status", 1) in rejected.value.broken
+    rejected_report = loading.load_full_refresh(dirty, target)
+    assert rejected_report.count() == 64 and rejected_report.where("violations > 0").count() == 1
     assert snapshots.latest_snapshot(spark, target) == first
 
 
+def test_only_full_dates_with_times_parse(spark):
+    texts = ["10:15:00", "2024", "2024-01-10", "2024-01-10 10:15:00 Europe/Berlin", "yesterday", "2024-01-10T10:15:00", "2024-01-10 10:15:00.123456Z", "2024-01-10T13:15:00+03:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    value, failed = parse_timestamp(F.col("t"))
+    rows = df.select("t", value.cast("string").alias("v"), failed.alias("failed")).collect()
+    assert [r["failed"] for r in rows] == [True] * 5 + [False] * 3
+    assert [r["v"] for r in rows[5:]] == ["2024-01-10 10:15:00", "2024-01-10 10:15:00.123456", "2024-01-10 10:15:00"]
+
+
 def test_reader_skips_uncommitted_snapshot(spark, scratch_dir, small_dir):
     root = str(scratch_dir / "snapshots")
     tables = scan_tables(spark, small_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -63,3 +65,24 @@ def test_return_risk_scores_every_completed_line(spark, small_dir):
     scored = models.return_risk_model(t, CUTOFF)
     assert scored.count() == jobs.sales.sales_lines(t).count() == scored.select("order_item_id").distinct().count()
     assert scored.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
+
+
+def test_cutoff_is_the_same_instant_in_every_time_zone(monkeypatch):
+    for zone in ("UTC", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert models._as_datetime("2025-10-03T00:00:00").timestamp() == 1759449600
+        assert models._as_datetime("2025-10-03T02:00:00+02:00").timestamp() == 1759449600
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_return_rates_leave_out_the_line_itself(spark):
+    # made-up lines for the test: the same customer and product in three months
+    month = lambda m: dt.date(2024, m, 1)
+    rows = [(f"I{m}", "C", "P", month(m), 1, 1.0, 0.0, "Bath", float(m < 3)) for m in (1, 2, 3)]
+    past = spark.createDataFrame(rows, "order_item_id string, customer_id string, product_id string, month date, quantity int, unit_price double, discount_pct double, category string, label double")
+    rates = lambda df: {r["order_item_id"]: (r["c_lines"], r["p_rate"]) for r in models.earlier_return_rates(past.drop("label"), df).collect()}
+    assert rates(past) == {"I1": (0.0, 0.0), "I2": (1.0, 1.0), "I3": (2.0, 1.0)}
+    flipped = past.withColumn("label", F.when(F.col("order_item_id") == "I2", 0.0).otherwise(F.col("label")))
+    assert rates(flipped)["I2"] == rates(past)["I2"] and rates(flipped)["I3"] == (2.0, 0.5)

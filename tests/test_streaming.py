@@ -6,6 +6,7 @@ import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.schema import SCHEMAS
@@ -78,6 +79,32 @@ def test_order_state_upsert_matches_python_across_batches(spark, small_dir, scra
     assert normalise(tuple(r) for r in got.collect()) == _python_order_state(small_dir)
 
 
+def test_replayed_batch_changes_nothing(spark, small_dir, scratch_dir):
+    root = scratch_dir / "stream-replay"
+    start = lambda checkpoint="ck": streams.start_daily_payments(spark, f"{small_dir}/shop_payments.parquet*", str(root / "out"), str(root / checkpoint)).awaitTermination()
+    start()
+    totals = normalise(tuple(r) for r in streams.read_daily_payments(spark, str(root / "out")).collect())
+    # A stop after the result was committed, but before Spark recorded the batch.
+    for name in ("0", ".0.crc"):
+        (root / "ck" / "commits" / name).unlink(missing_ok=True)
+    start()
+    assert normalise(tuple(r) for r in streams.read_daily_payments(spark, str(root / "out")).collect()) == totals
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start("other")
+
+
+def test_identical_order_records_keep_the_lowest_id_in_any_order(spark, scratch_dir):
+    import datetime as dt
+
+    root = scratch_dir / "stream-copies"
+    # made-up records for the test; the copy with the higher id arrives first
+    for number in (900, 10):
+        row = (number, 1, dt.datetime(2024, 1, 2, 2), "orders.csv", "O1,C1,2024-01-01T10:00:00Z,completed,2,")
+        spark.createDataFrame([row], EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(str(root / "source"))
+    streams.start_order_state_upsert(spark, str(root / "source"), str(root / "out"), str(root / "ck"), max_files=1).awaitTermination()
+    assert [r["source_record_id"] for r in streams.read_order_state(spark, str(root / "out")).collect()] == [10]
+
+
 def test_hourly_orders_equal_batch_hours_behind_the_watermark(spark, small_dir, scratch_dir):
     from basketry import jobs
 
