@@ -30,6 +30,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]|[\[(]at[\])]")
 _DIGIT = re.compile(r"[0-9]")
+#: A word with a digit; tried at the start of each word only, so that long texts without spaces take linear time.
+_NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 
 
 def _digits(text: str) -> str:
@@ -97,7 +99,7 @@ def training_windows(text: str, copies: int = 3) -> Iterator[tuple[np.ndarray, n
             tags = np.zeros(WINDOW, dtype=np.int64)
             tags[before : before + len(value)] = 1 + KINDS.index(span.kind)
             yield coded(left + value + right), tags
-    for match in list(re.finditer(r"\S*[0-9]\S*", text))[:8]:
+    for match in list(_NUMBERED.finditer(text))[:8]:
         if not any(s.start < match.end() + WINDOW and match.start() - WINDOW < s.end for s in spans):
             yield coded(text[max(0, match.start() - 20) :][:WINDOW].ljust(WINDOW)), np.zeros(WINDOW, dtype=np.int64)
 
