@@ -17,6 +17,13 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return (moved if larger else moved.union(own)).where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge (a, b) hangs a node on the middle of its star: then stars are components."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(edges.select("b", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return roles.where("hangs + holds > 1 and hangs > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of undirected edges (a, b), named by its smallest node: columns node, component.
 
@@ -24,12 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least node around until every node hangs on its component's least node.
     Each step is stored, so the plan stays short. No edges give no rows.
     """
-    now = stored(edges.select("a", "b").where("a != b").distinct())
-    before = None
-    while True:
+    now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _settled(now):
         now = stored(_star(_star(now, larger=True), larger=False))
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
