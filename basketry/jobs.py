@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.plans import breakdowns, customers, estimates, loading, models, quality, sales
+from basketry.plans import breakdowns, customers, estimates, loading, models, quality, sales, trends
 from basketry.schema import SCHEMAS, STORED_NAMES, Tables
 from basketry.session import configure, scratch_folder
 from basketry.sources import exports, layout, snapshots
@@ -238,6 +238,26 @@ def registration_to_first_order(spark: SparkSession, location: str) -> DataFrame
     return breakdowns.registration_to_first_order(_tables(spark, location))
 
 
+def category_return_rate_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return trends.category_return_rate_by_month(_tables(spark, location))
+
+
+def cohort_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    return trends.cohort_lifetime_value(_tables(spark, location))
+
+
+def payment_settlement_lag(spark: SparkSession, location: str) -> DataFrame:
+    return trends.payment_settlement_lag(_tables(spark, location))
+
+
+def customer_segment_migration(spark: SparkSession, location: str) -> DataFrame:
+    return trends.customer_segment_migration(_tables(spark, location))
+
+
+def monthly_revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    return trends.monthly_revenue_restatement(_tables(spark, location), _export(spark, location))
+
+
 def _export(spark: SparkSession, location: str) -> DataFrame:
     configure(spark)
     return read_export_records(spark, location)
@@ -276,7 +296,20 @@ def load_full_refresh(spark: SparkSession, location: str, target: str | None = N
 
 
 def load_with_quarantine(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    return loading.load_with_quarantine(_export(spark, location), target)
+    """The outcome of every exported record, after writing the loaded tables and the quarantine.
+
+    The default target is a new folder under the checkpoint dir.
+    """
+    return loading.load_with_quarantine(_export(spark, location), target or scratch_folder(spark, "quarantine-load"))
+
+
+def load_csv_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the headed CSV files in `folder`; records, filled values and value range of every column.
+
+    The default target is a new folder under the checkpoint dir.
+    """
+    configure(spark)
+    return loading.load_csv_files(spark, folder, target or scratch_folder(spark, "csv-load"))
 
 
 def export_day_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -284,15 +317,13 @@ def export_day_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_order_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Orders after applying every export day; with a target, merged and stored resumably."""
-    orders = _raw(spark, location).orders
-    export = _export(spark, location)
-    if target is None:
-        return loading.merge_order_changes(loading.initial_orders(orders), loading.order_changes(export))
-    day = loading.upsert_orders(orders, export, target)
-    if day is None:
-        return loading.initial_orders(orders)
-    return loading.read_upserted_orders(spark, target, day)
+    """Orders after applying every export day not yet applied to the table under `target`.
+
+    The default target is a new folder under the checkpoint dir.
+    """
+    target = target or scratch_folder(spark, "orders")
+    loading.upsert_orders(_raw(spark, location).orders, _export(spark, location), target)
+    return loading.read_upserted_orders(spark, target)
 
 
 def customer_history(spark: SparkSession, location: str) -> DataFrame:

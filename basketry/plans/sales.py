@@ -101,19 +101,6 @@ def monthly_kpis(t: Tables) -> DataFrame:
     ).orderBy("month")
 
 
-def _product_sales(t: Tables) -> DataFrame:
-    """Units and exact revenue of completed lines, reduced per product_id."""
-    return sales_lines(t).groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("line_revenue").alias("revenue"),
-    )
-
-
-def _refunded_lines(t: Tables, lines: DataFrame) -> DataFrame:
-    """Refund totals attached to the given lines (inner join on order_item_id)."""
-    return lines.join(refunds_per_line(t), "order_item_id")
-
-
 def category_profitability(t: Tables) -> DataFrame:
     """Gross revenue, refunds, net revenue, profit and margin per category.
 
@@ -122,16 +109,14 @@ def category_profitability(t: Tables) -> DataFrame:
     row without a cost is left out of the profit sum. Every product row with
     the line's product_id counts, as a join would.
     """
-    sales = _product_sales(t)
-    refunds = (
-        _refunded_lines(t, sales_lines(t).select("order_item_id", "product_id"))
-        .groupBy("product_id")
-        .agg(F.sum("refunded_amount").alias("refund"))
+    sales = sales_lines(t).join(refunds_per_line(t), "order_item_id", "left").groupBy("product_id").agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_revenue").alias("revenue"),
+        F.sum("refunded_amount").alias("refund"),
     )
     products = t.products.select("product_id", "category", "unit_cost")
     per_product = (
-        sales.join(refunds, "product_id", "left")
-        .join(products, "product_id")
+        sales.join(products, "product_id")
         .select(
             "category",
             F.col("revenue"),
@@ -162,30 +147,23 @@ def top_returned_products(t: Tables, min_units: int = 30, k: int = 10) -> DataFr
     Rate = 100 × refund rows / units sold in completed orders. Refunds have
     no status filter; products sharing a name are merged.
     """
-    names = t.products.select("product_id", "product_name")
-    sold = (
-        _product_sales(t).join(names, "product_id")
-        .groupBy("product_name").agg(F.sum("units").alias("sold_units"))
-    )
-    all_lines = t.order_items.select("order_item_id", "product_id")
-    returned = (
-        _refunded_lines(t, all_lines)
+    sold = completed_orders(t).select("order_id", F.lit(True).alias("sold"))
+    per_product = (
+        t.order_items.select("order_item_id", "order_id", "product_id", "quantity")
+        .join(sold, "order_id", "left").join(refunds_per_line(t), "order_item_id", "left")
         .groupBy("product_id")
-        .agg(F.sum("refund_rows").alias("rows"), F.sum("refunded_amount").alias("amount"))
-        .join(names, "product_id")
-        .groupBy("product_name")
-        .agg(F.sum("rows").alias("returned_lines"), F.sum("amount").alias("refund"))
+        .agg(F.sum(F.when(F.col("sold"), F.col("quantity"))).alias("units"),
+             F.sum("refund_rows").alias("rows"), F.sum("refunded_amount").alias("amount"))
     )
-    report = (
-        sold.where(F.col("sold_units") >= min_units)
-        .join(returned, "product_name", "left")
-        .select(
-            "product_name",
-            F.col("sold_units").cast("bigint").alias("sold_units"),
-            F.coalesce("returned_lines", F.lit(0)).cast("bigint").alias("returned_lines"),
-            percent(F.coalesce("returned_lines", F.lit(0)), F.col("sold_units"), 2).alias("return_rate_pct"),
-            round_money(F.coalesce("refund", F.lit(0))).alias("refunded_amount"),
-        )
+    by_name = per_product.join(t.products.select("product_id", "product_name"), "product_id").groupBy("product_name").agg(
+        F.sum("units").cast("bigint").alias("sold_units"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("returned_lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("refund"),
+    )
+    report = by_name.where(F.col("sold_units") >= min_units).select(
+        "product_name", "sold_units", "returned_lines",
+        percent(F.col("returned_lines"), F.col("sold_units"), 2).alias("return_rate_pct"),
+        round_money(F.col("refund")).alias("refunded_amount"),
     )
     return report.orderBy(
         F.col("return_rate_pct").desc(), F.col("refunded_amount").desc(), F.col("product_name")

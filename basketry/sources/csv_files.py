@@ -9,6 +9,7 @@ ISO-8601 with microseconds and a +00:00 offset; decimals keep their scale.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,28 +49,34 @@ def write_csv_tables(tables: Tables, folder: str) -> dict[str, str]:
     return {name: write_csv_table(df, folder, name) for name, df in tables.items()}
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: str, quoted_empty_is_null: bool = False) -> DataFrame:
     """Read a headed CSV table back into typed rows, by the export loader's rules.
 
-    Spark's CSV reader splits the fields (quoted line breaks allowed); the
-    missing-value tokens become null and each field is parsed to its type.
-    A missing file is an error naming the table.
+    Columns match by the names in the header, in any order; others are left
+    out. Spark's CSV reader splits the fields (quoted line breaks allowed);
+    the missing-value tokens become null and each field is parsed to its type.
+    A missing file, or one without a declared column, is an error naming the file.
     """
     path = f"{folder.rstrip('/')}/{CSV_FILES[table]}"
     fields = SCHEMAS[table].fields
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    options = {**CSV_READ_OPTIONS, "header": "true", "multiLine": "true"}
+    if quoted_empty_is_null:
+        options["emptyValue"] = options["nullValue"]
     try:
-        raw = (
-            spark.read.schema(text_schema)
-            .options(**CSV_READ_OPTIONS, header="true", multiLine="true", mode="FAILFAST",
-                     enforceSchema="false")
-            .csv(path)
-        )
-    except Exception as error:
+        header = spark.read.options(**options).csv(path).columns
+    except AnalysisException as error:
         raise FileNotFoundError(f"table {table}: cannot read {path}") from error
-    split = raw.select(*[missing_to_null(F.col(f.name)).alias(f"__t_{f.name}") for f in fields])
+    missing = [f.name for f in fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    text_schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    raw = spark.read.schema(text_schema).options(**options, mode="FAILFAST", enforceSchema="false").csv(path)
+    text = {f.name: missing_to_null(F.col(f.name)) for f in fields}
+    if quoted_empty_is_null:
+        text = {name: F.nullif(F.nullif(value, F.lit("")), F.lit(options["nullValue"])) for name, value in text.items()}
+    split = raw.select(*[value.alias(f"__t_{name}") for name, value in text.items()])
     return typed_fields(split, table, []).drop("parse_errors")
 
 
-def read_csv_tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(**{name: read_csv_table(spark, folder, name) for name in SCHEMAS})
+def read_csv_tables(spark: SparkSession, folder: str, quoted_empty_is_null: bool = False) -> Tables:
+    return Tables(**{name: read_csv_table(spark, folder, name, quoted_empty_is_null) for name in SCHEMAS})

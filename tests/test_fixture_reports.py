@@ -7,11 +7,12 @@ report date is 2024-07-01.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
 
-from basketry.plans import customers, sales
+from basketry.plans import customers, sales, trends
 from basketry.schema import SCHEMAS, Tables
 
 AS_OF = dt.date(2024, 7, 1)
@@ -131,6 +132,57 @@ def test_new_vs_returning_revenue(shop):
     ]
 
 
+JAN, FEB, APR = (dt.date(2024, month, 1) for month in (1, 2, 4))
+
+
+def test_category_return_rate_by_month(shop):
+    assert rows(trends.category_return_rate_by_month(shop)) == [
+        (JAN, "Decor", 10, 0, D("0.00")), (JAN, "Kitchen", 15, 2, D("13.33")), (JAN, "Textile", 1, 0, D("0.00")),
+        (FEB, "Decor", 0, 1, None), (APR, "Kitchen", 5, 0, D("0.00")), (APR, "Textile", 28, 0, D("0.00")),
+    ]
+
+
+def test_cohort_lifetime_value(shop):
+    assert rows(trends.cohort_lifetime_value(shop)) == [
+        (JAN, 0, 2, D("129.05"), D("129.05"), D("64.52")),
+        (JAN, 1, 2, D("0.00"), D("129.05"), D("64.52")),
+        (JAN, 3, 2, D("50.00"), D("179.05"), D("89.52")),
+        (APR, 0, 1, D("281.40"), D("281.40"), D("281.40")),
+    ]
+
+
+def test_payment_settlement_lag(shop):
+    without_one = replace(shop, payments=shop.payments.where("payment_id != 'PF'"))
+    assert rows(trends.payment_settlement_lag(without_one)) == [
+        (JAN, "card", 4, 547.5, 0.0, 1440.0, 1440.0, 0),
+        (APR, None, 0, None, None, None, None, 1),
+        (APR, "card", 1, 0.0, 0.0, 0.0, 0.0, 0),
+    ]
+
+
+def test_customer_segment_migration(shop):
+    spring, summer = dt.date(2024, 3, 31), dt.date(2024, 6, 30)
+    assert rows(trends.customer_segment_migration(shop)) == [
+        (spring, summer, None, "New customers", 1),
+        (spring, summer, "New customers", "Loyal customers", 1),
+        (spring, summer, "New customers", "Needs attention", 1),
+    ]
+
+
+def test_monthly_revenue_restatement(spark, shop):
+    # made-up export records for the test
+    records = [("orders.csv", "O4,C2,2024-04-02T12:00:00Z,cancelled,3,"), ("order_items.csv", "I3,O3,P3,2,10.05,0.10"),
+               ("order_items.csv", "I9,O7,P1,1,10.00,0"), ("order_items.csv", "I8,O7,P1,,10.00,0")]
+    export = spark.createDataFrame(
+        [(i, 1, noon(2024, 5, 1), *record) for i, record in enumerate(records)],
+        "record_id long, export_day int, exported_at timestamp, file_name string, record string")
+    assert rows(trends.monthly_revenue_restatement(shop, export)) == [
+        (JAN, 3, 3, D("339.05"), D("348.09"), D("9.05")),
+        (FEB, 0, 1, D("0.00"), D("10.00"), D("10.00")),
+        (APR, 2, 1, D("331.40"), D("281.40"), D("-50.00")),
+    ]
+
+
 def test_segment_labels_cover_all_score_pairs(spark):
     from pyspark.sql import functions as F
 
@@ -177,7 +229,9 @@ def test_cohort_offsets_across_a_year_end(spark):
 def test_reports_on_empty_tables(spark):
     t = Tables(**{n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()})
     for report in (sales.monthly_kpis, sales.category_profitability, customers.cohort_retention,
-                   sales.top_returned_products, sales.channel_conversion, customers.new_vs_returning_revenue):
+                   sales.top_returned_products, sales.channel_conversion, customers.new_vs_returning_revenue,
+                   trends.category_return_rate_by_month, trends.cohort_lifetime_value, trends.payment_settlement_lag,
+                   trends.customer_segment_migration):
         assert report(t).collect() == []
     assert customers.rfm_segments(t, AS_OF).collect() == []
     assert customers.lapsed_customers(t, AS_OF).collect() == []

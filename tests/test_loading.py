@@ -87,6 +87,27 @@ def test_csv_export_round_trip_is_lossless(spark, odd_dir, small_dir, scratch_di
         assert normalise(tuple(r) for r in getattr(back, name).collect()) == normalise(tuple(r) for r in df.collect()), name
 
 
+def test_csv_columns_match_by_name(spark, tmp_path):
+    # made-up files for the test: reordered columns, quoted commas, quotes and line breaks, missing values
+    texts = {
+        "customers": 'city,customer_id,acquisition_channel,registered_at\n"Nizhny, ""Old""\ntown",C1,,2024-05-01T09:30:00Z\n"",C2,NA,\n',
+        "products": "unit_cost,product_id,product_name,category,unit_price\n1.5,P1, Mug ,Kitchen,10\n",
+    }
+    for table in TABLES:
+        header = ",".join(reversed(SCHEMAS[table].fieldNames())) + "\n"
+        (tmp_path / CSV_FILES[table]).write_text(texts.get(table, header))
+    described = {(r[0], r[1]): tuple(r)[2:] for r in loading.load_csv_files(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert len(described) == 31
+    assert described["customers", "city"] == (2, 1, 'Nizhny, "Old"\ntown', 'Nizhny, "Old"\ntown')
+    assert described["customers", "acquisition_channel"] == (2, 0, None, None)
+    assert described["customers", "registered_at"] == (2, 1, *["2024-05-01T09:30:00.000000+00:00"] * 2)
+    assert described["products", "product_name"] == (1, 1, " Mug ", " Mug ")
+    assert described["products", "unit_cost"] == (1, 1, "1.50", "1.50")
+    assert described["orders", "order_id"] == (0, 0, None, None)
+    with pytest.raises(FileNotFoundError, match="customers.csv"):
+        loading.load_csv_files(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
+
+
 def _records_from_tables(spark, tables: Tables, day: int = 1):
     """Export records (one per row) for a set of tables, as the nightly export would hold them."""
     frames = []
@@ -181,6 +202,17 @@ def test_quarantine_reasons_and_cascade(spark, scratch_dir):
     assert sum(1 for v in outcome.values() if v is None) == 7
 
 
+def test_repeated_quarantine_load_gives_the_same_tables(spark, small_dir, scratch_dir):
+    target, loads = str(scratch_dir / "repeated-load"), []
+    for _ in range(2):
+        jobs.load_with_quarantine(spark, small_dir, target)
+        tables = snapshots.read_latest_snapshot(spark, f"{target}/tables")
+        held = loading.read_quarantine(spark, target)
+        loads.append([normalise(tuple(r) for r in df.collect()) for df in (*[df for _, df in tables.items()], held)])
+    assert loads[0] == loads[1]
+    assert loads[0][0] and loads[0][-1]
+
+
 def _python_upsert(location: str) -> dict:
     orders = {}
     for r in pq.read_table(f"{location}/shop_orders.parquet").to_pylist():
@@ -209,7 +241,8 @@ def test_incremental_upsert_resumes_and_matches_python(spark, small_dir, scratch
     last = loading.upsert_orders(raw, export, target)
     assert last == days[-1]
     assert loading.upsert_orders(raw, export, target) == last
-    stored = loading.read_upserted_orders(spark, target, last)
+    assert sorted(loading._committed_days(spark, target)) == [loading.START, *days]
+    stored = loading.read_upserted_orders(spark, target)
     want = _python_upsert(small_dir)
     assert normalise(tuple(r) for r in stored.collect()) == want
     one_shot = jobs.incremental_order_upsert(spark, small_dir)
