@@ -192,6 +192,15 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
-    """The rows of documents that have the smallest doc_id of their group, unchanged; exact repeats of a row all stay."""
-    copies = stored(group_near_copies(documents).where("component_id != doc_id").select("doc_id").distinct())
-    return join_stored(documents, copies, "doc_id", "left_anti")
+    """One row of every group, the one with the smallest doc_id, unchanged.
+
+    Exact repeats of a row count as copies too. Rows without a doc_id cannot be
+    told apart and all stay.
+    """
+    grouped = stored(group_near_copies(documents).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows")))
+    dropped = stored(grouped.where("component_id != doc_id or rows > 1").select("doc_id"))
+    repeated = stored(grouped.where("component_id = doc_id and rows > 1").select("doc_id"))
+    single = join_stored(documents, dropped, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(join_stored(documents, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
