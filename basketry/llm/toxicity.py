@@ -2,7 +2,7 @@
 
 Both models predict the next character of a word from the five before it.
 Each discounts its own counts and gives what is saved to one backoff model that
-both share, learned from the words of both classes. A spelling that neither
+both share, learned from the words of all documents. A spelling that neither
 class has seen thus changes nothing; only evidence of a class does. A
 word's score is the difference of its log-likelihoods divided by its length.
 A text is judged by the mean of all its words and by its most telling words,
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.batches import per_document
+from basketry.llm.joins import join_stored, stored
 from basketry.llm.token_table import TokenTable, split_words
-from basketry.session import checkpoint_dir
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -30,19 +30,26 @@ TELLING_WORDS = (1, 3, 8)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(words: list[str], order: int = ORDER) -> tuple[dict[int, np.ndarray], np.ndarray]:
-    """Hashes of the n-grams that end at each character of the words and word end, by n, and the word of each."""
-    start = PAD * (order - 1)
-    letters = np.frombuffer((start + (PAD + start).join(words) + PAD).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-    ends = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(words) + 1) * (order - 1), lengths)
-    hashed, grams = np.zeros(len(ends), dtype=np.uint64), {}
-    for n in range(order):
+def _hashes(letters: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of the highest order that end at these letters, and of their contexts."""
+    hashed = np.zeros(len(ends), dtype=np.uint64)
+    for n in range(ORDER):
         hashed = hashed + (letters[ends - n] + np.uint64(1)) * _FACTOR ** np.uint64(n + 1)
-        grams[n + 1] = hashed ^ hashed >> np.uint64(29)
-    context = (hashed - (letters[ends] + np.uint64(1)) * _FACTOR)
-    grams[0] = context ^ context >> np.uint64(29)
-    return grams, np.repeat(np.arange(len(words)), lengths)
+    context = hashed - (letters[ends] + np.uint64(1)) * _FACTOR
+    return hashed ^ hashed >> np.uint64(29), context ^ context >> np.uint64(29)
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+
+
+def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each character of the words and word end, of their contexts, and the word of each."""
+    start = PAD * (ORDER - 1)
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+    ends = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(words) + 1) * (ORDER - 1), lengths)
+    grams, contexts = _hashes(_letters(start + (PAD + start).join(words) + PAD), ends)
+    return grams, contexts, np.repeat(np.arange(len(words)), lengths)
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, probes: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
@@ -64,55 +71,71 @@ class ClassModels(NamedTuple):
     weights: np.ndarray
 
 
-def _shared_backoff(grams: dict[int, np.ndarray], context_of: dict[int, np.ndarray], order: int) -> np.ndarray:
-    """Interpolated Kneser-Ney probability of each position under orders below the highest, from continuation counts.
+def _gram_counts(words: DataFrame) -> DataFrame:
+    """How often each n-gram of the highest order occurs in toxic and in ordinary texts, from the counts of distinct words."""
+
+    def count(batches):
+        for batch in batches:
+            padded = [PAD * (ORDER - 1) + word + PAD for word in batch.column("word").to_pylist()]
+            grams = pa.array([word[i : i + ORDER] for word in padded for i in range(len(word) - ORDER + 1)], pa.string())
+            owners = pa.array(np.repeat(np.arange(len(padded)), [len(word) - ORDER + 1 for word in padded]))
+            counted = pa.table({"gram": grams, "toxic": batch.column("toxic").take(owners), "ordinary": batch.column("ordinary").take(owners)})
+            counted = counted.group_by("gram").aggregate([("toxic", "sum"), ("ordinary", "sum")]).select(["gram", "toxic_sum", "ordinary_sum"])
+            yield from counted.rename_columns(["gram", "toxic", "ordinary"]).to_batches()
+
+    return words.mapInArrow(count, "gram string, toxic long, ordinary long").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def _shared_backoff(grams: DataFrame) -> DataFrame:
+    """Interpolated Kneser-Ney probability of each n-gram of the order below the highest, from continuation counts.
 
     A continuation count says in how many longer n-grams an n-gram occurs.
     """
-    probability = np.full(len(grams[1]), 1 / 256)
-    for n in range(1, order):
-        longer, first = np.unique(grams[n + 1], return_index=True)
-        keys, counts = np.unique(grams[n][first], return_counts=True)
-        contexts, where = np.unique(context_of[n][first], return_inverse=True)
-        totals = np.bincount(where)
-        followers = np.bincount(np.unique(np.stack([where.astype(np.uint64), grams[n][first]]), axis=1)[0].astype(np.int64), minlength=len(contexts)) if n > 1 else np.array([len(keys)])
-        at, of = np.searchsorted(keys, grams[n]), np.searchsorted(contexts, context_of[n])
-        probability = (np.maximum(counts[at] - DISCOUNT, 0) + DISCOUNT * followers[of] * probability) / totals[of]
-    return probability
-
-
-def fit_class_models(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> ClassModels:
-    """Models of distinct words that occur so often in toxic and in ordinary texts; unweighted as yet."""
-    grams, owners = _grams(words)
-    # The context of an n-gram is the (n - 1)-gram that ends one character earlier.
-    context_of = {}
+    levels, level = {}, grams
+    for n in range(ORDER - 1, 0, -1):
+        levels[n] = level = stored(level.groupBy(F.substring("gram", 2, n).alias("gram")).agg(F.count("*").alias("n")))
+    lower = None
     for n in range(1, ORDER):
-        first = np.flatnonzero(np.diff(owners, prepend=-1))
-        previous = np.zeros(len(owners), dtype=np.uint64) if n == 1 else np.roll(grams[n - 1], 1)
-        if n > 1:
-            previous[first] = n
-        context_of[n] = previous
-    backoff = _shared_backoff(grams, context_of, ORDER)
-    keys, first, at = np.unique(grams[ORDER], return_index=True, return_inverse=True)
-    contexts, first_context, of = np.unique(grams[0], return_index=True, return_inverse=True)
+        counts = levels[n].select("gram", "n", F.substring("gram", 1, n - 1).alias("context"), F.substring("gram", 2, n - 1).alias("ending"))
+        totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+        known = counts.join(totals, "context")
+        known = known.join(lower.withColumnsRenamed({"gram": "ending", "probability": "rest"}), "ending") if lower else known.withColumn("rest", F.lit(1 / 256))
+        probability = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("followers") * F.col("rest")) / F.col("total")
+        lower = stored(known.select("gram", probability.alias("probability")))
+    return lower
+
+
+def fit_class_models(words: DataFrame) -> ClassModels:
+    """Models of distinct words that occur so often in toxic and in ordinary texts, or in neither; unweighted as yet.
+
+    Only n-grams of labelled texts are collected: others tell the classes apart no better than their contexts.
+    """
+    grams = stored(_gram_counts(words))
+    backoff = _shared_backoff(grams).withColumnRenamed("gram", "ending")
+    seen = grams.where("toxic + ordinary > 0").withColumn("ending", F.substring("gram", 2, ORDER - 1)).join(backoff, "ending")
+    counts = seen.select("gram", "toxic", "ordinary", "probability").toArrow()
+    letters = _letters("".join(counts["gram"].to_pylist()))
+    keys, context_of = _hashes(letters, np.arange(1, counts.num_rows + 1) * ORDER - 1)
+    contexts, of = np.unique(context_of, return_inverse=True)
     logs, saved = [], []
-    for counts in (toxic, ordinary):
-        seen = np.bincount(at, counts[owners])
-        total = np.bincount(of, counts[owners])
-        followers = np.bincount(of[first], seen > 0, len(contexts))
+    for name in ("toxic", "ordinary"):
+        n = np.asarray(counts[name])
+        total = np.bincount(of, n, len(contexts))
+        followers = np.bincount(of, n > 0, len(contexts))
         rest = np.where(total > 0, DISCOUNT * followers / np.maximum(total, 1), 1.0)
-        own = np.maximum(seen - DISCOUNT, 0) / np.maximum(total[of[first]], 1)
-        logs.append(np.log(own + rest[of[first]] * backoff[first]))
+        own = np.maximum(n - DISCOUNT, 0) / np.maximum(total[of], 1)
+        logs.append(np.log(own + rest[of] * np.asarray(counts["probability"])))
         saved.append(np.log(rest))
-    return ClassModels(keys, (logs[0] - logs[1]).astype(np.float32), contexts, (saved[0] - saved[1]).astype(np.float32), np.zeros(0))
+    order = np.argsort(keys)
+    return ClassModels(keys[order], (logs[0] - logs[1])[order].astype(np.float32), contexts, (saved[0] - saved[1]).astype(np.float32), np.zeros(0))
 
 
 def word_ratios(models: ClassModels, words: list[str]) -> np.ndarray:
     """Length-normalised log-likelihood ratio of each word."""
-    grams, owners = _grams(words)
-    ratios, found = _looked_up(models.grams, models.ratios, grams[ORDER], 0.0)
+    grams, contexts, owners = _grams(words)
+    ratios, found = _looked_up(models.grams, models.ratios, grams, 0.0)
     unseen = np.flatnonzero(~found)
-    ratios[unseen] = _looked_up(models.contexts, models.backoffs, grams[0][unseen], 0.0)[0]
+    ratios[unseen] = _looked_up(models.contexts, models.backoffs, contexts[unseen], 0.0)[0]
     return (np.bincount(owners, ratios, len(words)) / np.bincount(owners, minlength=len(words))).astype(np.float32)
 
 
@@ -147,26 +170,26 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2)
     return weights
 
 
-#: Labelled texts of each class that the models are fitted on, at most about so many.
+#: The weights are fitted on the calibration fold of at most about so many labelled texts of each class.
 MOST_LABELLED = 2_000
 FOLDS, CALIBRATION_FOLD = 5, 4
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """About `most` texts per class at most, drawn by id from the folds that may be learned from."""
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), _fold().alias("fold")).where("toxic in (0, 1) and fold != 0").distinct()
+def _usable_labels(labels: DataFrame, most: int) -> DataFrame:
+    """Labels outside the held-out fold, and whether the text serves to fit the weights; the n-grams of all others are counted."""
+    labels = stored(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), _fold().alias("fold")).where("toxic in (0, 1) and fold != 0").distinct())
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, most / max(sizes.get(1, 0), 1)).otherwise(most / max(sizes.get(0, 0), 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
-    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share
+    return stored(labels.select("doc_id", "toxic", ((F.col("fold") == CALIBRATION_FOLD) & drawn).alias("weighs")))
 
 
 def _fold():
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """How often each lower-cased word occurs in the toxic and in the ordinary texts of the sample."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each lower-cased word occurs in toxic and in ordinary texts; words of texts with a null label are listed too."""
 
     def count(batches):
         for batch in batches:
@@ -174,21 +197,21 @@ def _word_counts(sample: DataFrame) -> DataFrame:
             counted = pa.table({"word": words, "toxic": batch.column("toxic").take(pa.array(owners))}).group_by(["word", "toxic"]).aggregate([([], "count_all")])
             yield from counted.select(["word", "toxic", "count_all"]).to_batches()
 
-    parts = sample.select("text", "toxic").where("text is not null").mapInArrow(count, "word string, toxic int, n long")
-    return parts.groupBy("word").agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("toxic"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("ordinary"))
+    parts = texts.select("text", "toxic").where("text is not null").mapInArrow(count, "word string, toxic int, n long")
+    return parts.groupBy("word").agg(F.sum(F.expr("if(toxic = 1, n, 0L)")).alias("toxic"), F.sum(F.expr("if(toxic = 0, n, 0L)")).alias("ordinary"))
 
 
 def fit(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ClassModels:
-    """Fit both models and the weights on a bounded sample of labelled texts, never on the held-out fold.
+    """Fit both models on all labelled texts and the weights on a bounded sample apart from them, never on labels of the held-out fold.
 
     Without a toxic labelled text every score is close to 0.
     """
-    checkpoint_dir(documents.sparkSession)
-    sample = _labelled_sample(documents, labels, most).checkpoint()
-    counts = _word_counts(sample.where(F.col("fold") != CALIBRATION_FOLD)).toArrow().sort_by("word")
-    models = fit_class_models(counts["word"].to_pylist(), np.asarray(counts["toxic"]), np.asarray(counts["ordinary"]))
+    usable = _usable_labels(labels, most)
+    counted = join_stored(documents.select("doc_id", "text"), usable.where("not weighs").drop("weighs"), "doc_id", "left")
+    models = fit_class_models(_word_counts(counted))
+    sample = join_stored(documents.select("doc_id", "text"), usable.where("weighs"), "doc_id")
     table_of = ratio_tables(documents.sparkSession.sparkContext.broadcast(models))
-    seen = per_document(sample.where(F.col("fold") == CALIBRATION_FOLD), "toxic int, features array<double>", lambda texts, toxic: [toxic, list(text_features(table_of(), texts))], reads=["toxic"]).toPandas()
+    seen = per_document(sample, "toxic int, features array<double>", lambda texts, toxic: [toxic, list(text_features(table_of(), texts))], reads=["toxic"]).toPandas()
     if not seen["toxic"].sum():
         return models._replace(weights=np.array([-30.0, *[0.0] * (len(TELLING_WORDS) + 1)]))
     return models._replace(weights=fit_weights(np.stack(seen["features"]), seen["toxic"].to_numpy()))
@@ -210,7 +233,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, most: int = MOST_LA
     """Per document: whether it was held out from learning, its score from 0 to 1, and the predicted label.
 
     labels: doc_id and toxic (0, 1 or null). most: the bound on labelled texts
-    of each class to learn from. A null or empty text gets the score of a text
+    of each class whose calibration fold the weights are fitted on. A null or empty text gets the score of a text
     without telling words. Repeated rows are scored each for itself.
     """
     models = documents.sparkSession.sparkContext.broadcast(fit(documents, labels, most))
