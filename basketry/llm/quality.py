@@ -31,9 +31,10 @@ class Band(NamedTuple):
     least_entropy: float
 
 
-#: Figures of texts under so many tokens scatter widely; such texts must only lie in SHORT_BAND.
+#: Figures of texts under so many tokens scatter more the shorter they are; the bands widen with them.
 STEADY_TOKENS = 200
-SHORT_BAND = Band(0.3, 12.0, 0.95, 0.0)
+#: How much each bound gives way when the scatter has doubled; for entropy, as a share of the most that so many tokens can have.
+WIDENING = Band(1.6, 6.0, 0.5, 0.05)
 #: The lower bounds lie just under the values of clean web text; natural prose lies well above them.
 BANDS = {"en": Band(2.0, 6.0, 0.02, 5.9), "de": Band(2.03, 6.0, 0.02, 5.9), "fr": Band(1.72, 6.0, 0.02, 5.9), "es": Band(1.78, 6.0, 0.02, 5.75)}
 #: Other languages, in scripts that the vocabulary may know little of.
@@ -93,6 +94,17 @@ def _entropies(owners: np.ndarray, tokens: np.ndarray, totals: np.ndarray) -> np
     return np.log2(np.maximum(totals, 1)) - weighted / np.maximum(totals, 1)
 
 
+def _fits(bands: np.ndarray, n_tokens: np.ndarray, chars_per_token: np.ndarray, byte_share: np.ndarray, entropy: np.ndarray) -> np.ndarray:
+    """Whether the figures of each text lie in its band, widened for short texts."""
+    fewest, most, most_bytes, least_entropy = bands.T
+    tokens = np.clip(n_tokens, 2, STEADY_TOKENS)
+    wider = np.sqrt(STEADY_TOKENS / tokens) - 1
+    # A short text cannot reach the entropy of a long one, so its bound shrinks with the entropy of as many different tokens.
+    least_entropy = (least_entropy / np.log2(STEADY_TOKENS) - WIDENING.least_entropy * wider) * np.log2(tokens)
+    fits = (chars_per_token >= fewest - WIDENING.fewest_chars * wider) & (chars_per_token <= most + WIDENING.most_chars * wider)
+    return fits & (byte_share <= most_bytes + WIDENING.most_bytes * wider) & (entropy >= least_entropy)
+
+
 def measure_texts(texts: list[str], languages: list[str | None], vocabulary: str) -> dict[str, np.ndarray | list]:
     """The rule counts, the fertility figures and the verdict of each text."""
     table, is_byte = _vocabulary(vocabulary)
@@ -115,10 +127,8 @@ def measure_texts(texts: list[str], languages: list[str | None], vocabulary: str
     found["chars_per_token"] = found["word_chars"] / np.maximum(n_tokens, 1)
     found["byte_share"] = total(token_owners, is_byte[tokens]) / np.maximum(n_tokens, 1)
     found["token_entropy"] = _entropies(token_owners, tokens, n_tokens)
-    bands = [BANDS.get(language, OTHER_BAND) if n >= STEADY_TOKENS else SHORT_BAND for language, n in zip(languages, n_tokens, strict=True)]
-    fewest, most, most_bytes, least_entropy = np.array(bands).reshape(-1, 4).T
-    fits = (found["chars_per_token"] >= fewest) & (found["chars_per_token"] <= most) & (found["byte_share"] <= most_bytes)
-    found["kept"] = ~found["base_failed"] & fits & (found["token_entropy"] >= least_entropy)
+    bands = np.array([BANDS.get(language, OTHER_BAND) for language in languages]).reshape(-1, 4)
+    found["kept"] = ~found["base_failed"] & _fits(bands, n_tokens, found["chars_per_token"], found["byte_share"], found["token_entropy"])
     return found
 
 
