@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontamination, near_copies, packing, passages, personal_data, quality, secret_scan, token_counts, toxicity, url_filter
+from basketry.llm import decontamination, near_copies, packing, passages, personal_data, quality, quality_classifier, secret_scan, token_counts, toxicity, url_filter
 
 
 def _tokenizer(name: str) -> str:
@@ -66,3 +66,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     return secret_scan.scan_documents(documents_of(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from the labelled ones."""
+    return quality_classifier.score_quality(documents_of(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
