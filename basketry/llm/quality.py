@@ -59,8 +59,12 @@ def repeated_words(words: np.ndarray) -> int:
     """Words inside 5-word windows that occur twice or more in the sequence of word numbers."""
     if len(words) < 6:
         return 0
-    # A window repeats only if its first and its last three words do; numbers stay below 2 ** 21.
-    triples = words[:-2] << 42 | words[1:-1] << 21 | words[2:]
+    # A window repeats only if its first and its last three words do.
+    if words.max() < 1 << 21:
+        triples = words[:-2] << 42 | words[1:-1] << 21 | words[2:]
+    else:
+        pairs = np.unique(words[:-1] << 32 | words[1:], return_inverse=True)[1]
+        triples = pairs[:-1] << 32 | words[2:]
     ordered = np.sort(triples)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(twice):
