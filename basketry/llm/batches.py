@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.llm.token_table import release_tables
+
 #: Texts are handed over in groups of about so many bytes, so that memory does not follow the batch size.
 GROUP_BYTES = 4 << 20
 
@@ -26,6 +28,19 @@ def text_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def by_groups(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for mapInArrow that hands over text groups one by one and keeps no tables when its task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            for batch in batches:
+                yield from map(change, text_groups(batch))
+        finally:
+            release_tables()
+
+    return run
+
+
 def _arguments(group: pa.RecordBatch, reads: Sequence[str]) -> list[list]:
     return [[text or "" for text in group.column("text").to_pylist()], *(group.column(name).to_pylist() for name in reads)]
 
@@ -40,22 +55,15 @@ def per_document(documents: DataFrame, columns: str, measure: Callable[..., Sequ
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(columns).fields])
     arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch):
-                measured = measure(*_arguments(group, reads))
-                arrays = [pa.array(values, field.type) for values, field in zip(measured, list(arrow)[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([group.column("doc_id").cast(arrow.field(0).type), *arrays], schema=arrow)
+    def measured(group: pa.RecordBatch) -> pa.RecordBatch:
+        arrays = [pa.array(values, field.type) for values, field in zip(measure(*_arguments(group, reads)), list(arrow)[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([group.column("doc_id").cast(arrow.field(0).type), *arrays], schema=arrow)
 
-    return documents.select("doc_id", "text", *reads).mapInArrow(run, schema)
+    return documents.select("doc_id", "text", *reads).mapInArrow(by_groups(measured), schema)
 
 
 def kept_documents(documents: DataFrame, keep: Callable[..., Sequence[bool]], reads: Sequence[str] = ()) -> DataFrame:
     """The whole rows for which `keep`, given texts and the columns in `reads`, returns true."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch):
-                yield group.filter(pa.array(keep(*_arguments(group, reads)), pa.bool_()))
-
-    return documents.mapInArrow(run, documents.schema)
+    kept = lambda group: group.filter(pa.array(keep(*_arguments(group, reads)), pa.bool_()))
+    return documents.mapInArrow(by_groups(kept), documents.schema)

@@ -9,7 +9,6 @@ bucket, from which training draws batches of equal shape.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketry.llm.batches import text_groups
+from basketry.llm.batches import by_groups
 from basketry.llm.token_table import encode_texts
 
 END_OF_TEXT = 0
@@ -42,22 +41,20 @@ def pack_documents(documents: DataFrame, tokenizer: str, longest: int = LONGEST,
     columns = "start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(columns).fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch):
-                owners, rows = [], []
-                for owner, ids in enumerate(encode_texts(tokenizer, [text or "" for text in group.column("text").to_pylist()])):
-                    ids, start = np.append(ids, END_OF_TEXT).astype("<u4"), 0
-                    for length in binary_lengths(len(ids), longest):
-                        piece = ids[start : start + length]
-                        owners.append(owner)
-                        rows.append((start, length, crc32(piece), len(ids), piece.astype(np.int32))[: 4 + with_ids])
-                        start += length
-                values = [pa.array(column, pa.int64()) for column in list(zip(*rows, strict=True))[:4]]
-                ids = [pa.array([row[4] for row in rows], pa.list_(pa.int32()))] if with_ids else []
-                yield pa.RecordBatch.from_arrays([group.column("doc_id").take(pa.array(owners)), *values, *ids], names=schema.names)
-
-    pieces = documents.select("doc_id", "text").mapInArrow(run, schema)
+    def cut(group: pa.RecordBatch) -> pa.RecordBatch:
+        owners, rows = [], []
+        for owner, ids in enumerate(encode_texts(tokenizer, [text or "" for text in group.column("text").to_pylist()])):
+            ids, start = np.append(ids, END_OF_TEXT).astype("<u4"), 0
+            for length in binary_lengths(len(ids), longest):
+                piece = ids[start : start + length]
+                owners.append(owner)
+                rows.append((start, length, crc32(piece), len(ids), piece.astype(np.int32))[: 4 + with_ids])
+                start += length
+        values = [pa.array(column, pa.int64()) for column in list(zip(*rows, strict=True))[:4]]
+        ids = [pa.array([row[4] for row in rows], pa.list_(pa.int32()))] if with_ids else []
+        return pa.RecordBatch.from_arrays([group.column("doc_id").take(pa.array(owners)), *values, *ids], names=schema.names)
+
+    pieces = documents.select("doc_id", "text").mapInArrow(by_groups(cut), schema)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "bucket": F.col("length")})
 
 

@@ -17,11 +17,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from basketry.llm.batches import per_document
+from basketry.llm.batches import by_groups, per_document
 from basketry.llm.spans import Span, digest, listed, to_code_points, without
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -34,6 +33,7 @@ _ASSIGN = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _GITHUB = re.compile(rb"gh[pousr]_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
 _JWT = re.compile(rb"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+_JWT_PART = re.compile(rb"eyJ[A-Za-z0-9_-]*")
 _KEY_BLOCK = re.compile(rb"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----")
 
 _BASE62 = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -81,10 +81,14 @@ def _matches(raw: bytes) -> Iterator[tuple[str, int, int]]:
     for last, (at, length) in _keywords().iter(raw.lower().decode("latin-1")):
         _, kind, pattern, holds = _RULES[at]
         start = last - length + 1
-        if start >= reached[kind] and (match := pattern.match(raw, start)):
+        if start < reached[kind]:
+            continue
+        if match := pattern.match(raw, start):
             reached[kind] = match.end()
             if holds(match):
                 yield kind, start, match.end()
+        elif kind == "jwt" and (part := _JWT_PART.match(raw, start)):
+            reached[kind] = part.end()  # what follows this part decides for every later start in it too
     folded, run, start = raw.translate(_HEX_FOLD), b"h" * HEX_RUN, 0
     while (start := folded.find(run, start)) >= 0:
         end = _HEX.match(raw, start).end()
@@ -122,10 +126,10 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     Null texts stay null. Rows without a credential are unchanged.
     """
 
-    @F.pandas_udf("string")
-    def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([text and without(text, find_secrets(text), lambda _: "[secret]") for text in texts], dtype=object)
+    def redacted(group: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [text and without(text, find_secrets(text), lambda _: "[secret]") for text in group.column("text").to_pylist()]
+        new = {"text": texts} | ({"n_chars": [None if text is None else len(text) for text in texts]} if "n_chars" in group.schema.names else {})
+        columns = [pa.array(new[field.name], field.type) if field.name in new else group.column(field.name) for field in group.schema]
+        return pa.RecordBatch.from_arrays(columns, schema=group.schema)
 
-    clean = documents.withColumn("text", redact("text"))
-    return clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else clean
+    return documents.mapInArrow(by_groups(redacted), documents.schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import weakref
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -28,9 +29,13 @@ class _Numbers(dict):
 class TokenTable:
     """Token ids of pieces of text. `encode` turns new pieces into their ids in a row and the number of ids of each."""
 
+    #: Every table that is still in use in this process.
+    opened: weakref.WeakSet = weakref.WeakSet()
+
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype: type = np.uint32):
         self.encode, self.dtype = encode, dtype
         self._clear()
+        self.opened.add(self)
 
     def _clear(self) -> None:
         self.numbers, self.characters = _Numbers(), 0
@@ -59,6 +64,13 @@ class TokenTable:
         return self.ids[at], lengths
 
 
+def release_tables() -> None:
+    """Empty all tables, so that a worker process does not carry them from one stage into the next."""
+    for table in TokenTable.opened:
+        table._clear()
+    pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: list[str] | pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The stretches without ASCII white space of all texts in a row, and the text that each belongs to."""
     split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
@@ -73,12 +85,14 @@ def word_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
+_UNEVEN_SPACE = r" (?:\s|\Z)"
 
 
 @lru_cache(maxsize=4)
-def byte_bpe(path: str) -> tuple[Callable[[str], list[int]], np.ndarray]:
-    """An encoder for the byte-level BPE vocabulary of a tokenizers file, and the bytes of each token.
+def byte_bpe(path: str) -> tuple[Callable[[str], list[int]], np.ndarray, re.Pattern]:
+    """An encoder for the byte-level BPE vocabulary of a tokenizers file, the bytes of each token, and a pattern of texts to encode in one go.
+
+    Special tokens written out in a text get their own ids.
 
     tiktoken gives the same ids as the file's own library at a multiple of the speed.
     """
@@ -88,16 +102,18 @@ def byte_bpe(path: str) -> tuple[Callable[[str], list[int]], np.ndarray]:
     letters = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): number for token, number in content["model"]["vocab"].items() if token not in special}
     sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, sizes
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    whole = re.compile("|".join([_UNEVEN_SPACE, *map(re.escape, special)]))
+    return lambda text: encoding.encode(text, allowed_special="all"), sizes, whole
 
 
 @lru_cache(maxsize=4)
 def _spaced_words(path: str) -> TokenTable:
-    whole, sizes = byte_bpe(path)
+    whole, sizes, _ = byte_bpe(path)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(whole(" " + " ".join(words)), dtype=np.uint32)
@@ -114,10 +130,10 @@ def encode_texts(path: str, texts: list[str]) -> list[np.ndarray]:
     No token of this vocabulary reaches over the start of a space that stands
     before a visible character. Texts are cut there, and each distinct
     stretch is encoded once. A text with a space before other white space
-    or at its end is encoded in one go instead.
+    or at its end, or with a special token, is encoded in one go instead.
     """
-    whole, table = byte_bpe(path)[0], _spaced_words(path)
-    halves = [(text, "", "") if _UNEVEN_SPACE.search(text) else text.partition(" ") for text in texts]
+    (whole, _, in_one_go), table = byte_bpe(path), _spaced_words(path)
+    halves = [(text, "", "") if in_one_go.search(text) else text.partition(" ") for text in texts]
     words = pc.split_pattern(pa.array([rest if space else None for _, space, rest in halves], pa.string()), " ")
     ids, lengths = table.tokens(table.number(words.flatten()))
     word_ends = np.cumsum(pc.fill_null(pc.list_value_length(words), 0), dtype=np.int64)
