@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from basketry.functions.calendar import days_between, month_start, seconds_as_days, utc_date
 from basketry.functions.money import percent, round_money, round_ratio
 from basketry.functions.text import folded_key
+from basketry.operators.heavy_keys import heavy_keys, join_heavy
 from basketry.operators.latest import latest_customer_rows
 from basketry.operators.topk import top_k, top_k_per_group
 from basketry.plans.customers import first_purchase
@@ -202,8 +203,9 @@ def cancellation_rate_by_month(t: Tables) -> DataFrame:
 
 
 def _lines_with_categories(t: Tables) -> DataFrame:
-    """Completed lines joined to every product row of their product_id."""
-    return sales_lines(t).join(t.products.select("product_id", "category"), "product_id")
+    """Completed lines joined to every product row of their product_id; best sellers are spread over several tasks."""
+    best_sellers = heavy_keys(t.order_items, ["product_id"])
+    return join_heavy(sales_lines(t), t.products.select("product_id", "category"), ["product_id"], heavy=best_sellers)
 
 
 def revenue_cube(t: Tables) -> DataFrame:

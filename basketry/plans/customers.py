@@ -18,7 +18,7 @@ from basketry.functions.calendar import (
 )
 from basketry.functions.money import mean_rounded, percent, round_money
 from basketry.operators.latest import latest_customer_rows
-from basketry.operators.ranking import ntile
+from basketry.operators.ranking import ntiles
 from basketry.plans.sales import REVENUE, completed_orders, order_grain, sales_lines
 from basketry.schema import COMPLETED, Tables
 
@@ -121,18 +121,12 @@ def customer_rfm(t: Tables, as_of=None) -> DataFrame:
 def rfm_scores(rfm: DataFrame, tiles: int = 5, scores: str = "rfm") -> DataFrame:
     """Add five-tile scores: r = 6 − tile by recency, f and m = tile.
 
-    Ties are broken by customer_id. Each tile is computed distributed
+    Ties are broken by customer_id. Only buyers near a tile's border are sorted
     (see `operators.ranking`).
     """
-    out = rfm
-    if "r" in scores:
-        out = ntile(out, tiles, [F.col("recency_days"), F.col("customer_id")], "_r_tile")
-        out = out.withColumn("r_score", (F.lit(tiles + 1) - F.col("_r_tile")).cast("int")).drop("_r_tile")
-    if "f" in scores:
-        out = ntile(out, tiles, [F.col("frequency"), F.col("customer_id")], "f_score")
-    if "m" in scores:
-        out = ntile(out, tiles, [F.col("monetary"), F.col("customer_id")], "m_score")
-    return out
+    columns = {"r": ("r_score", "recency_days"), "f": ("f_score", "frequency"), "m": ("m_score", "monetary")}
+    scored = ntiles(rfm, tiles, dict(columns[score] for score in scores), "customer_id")
+    return scored.withColumn("r_score", (F.lit(tiles + 1) - F.col("r_score")).cast("int")) if "r" in scores else scored
 
 
 def rfm_label(r: F.Column, f: F.Column) -> F.Column:

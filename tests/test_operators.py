@@ -13,7 +13,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry.functions.money import round_ratio
-from basketry.operators.ranking import ntile, ntile_of_rank
+from basketry.operators import ranking
+from basketry.operators.ranking import ntile_of_rank, ntiles
 from basketry.operators.topk import top_k_per_group
 
 
@@ -58,19 +59,27 @@ def test_ntile_formula_matches_definition(spark, n):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_distributed_ntile_equals_window_ntile_under_ties(spark, partitions):
+@pytest.mark.parametrize("n", [0, 3, 523, 6000])
+def test_distributed_ntiles_equal_window_ntile_under_ties(spark, partitions, n):
     rng = random.Random(partitions)
-    data = [(f"C{i:05d}", rng.choice([1, 1, 1, 2, 2, 3, 7])) for i in range(523)]
-    df = spark.createDataFrame(data, "customer_id string, frequency int")
+    data = [(f"C{rng.randrange(10**9)}_{i}", rng.choice([1, 1, 1, 2, 2, 3, 7]), rng.randrange(10**6) / 4, Decimal(rng.randrange(10**5)).scaleb(-2)) for i in range(n)]
+    df = spark.createDataFrame(data, "customer_id string, frequency int, weight double, spent decimal(12,2)")
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        got = dict(ntile(df, 5, [F.col("frequency"), F.col("customer_id")], "tile")
-                   .select("customer_id", "tile").collect())
+        got = ntiles(df, 5, {"f": "frequency", "w": "weight", "s": "spent"}, "customer_id").select("customer_id", "f", "w", "s").collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    want = dict(df.select("customer_id", F.ntile(5).over(Window.orderBy("frequency", "customer_id"))).collect())
-    assert got == want
+    tile = lambda value: F.ntile(5).over(Window.orderBy(value, "customer_id"))
+    want = df.select("customer_id", tile("frequency"), tile("weight"), tile("spent")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_ntiles_place_all_rows_when_estimates_miss(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_merged", lambda ranges: ranges[:1])  # no range holds the later borders
+    df = spark.range(1000).select(F.col("id").cast("string").alias("key"), (F.col("id") * 7 % 1000).alias("value"))
+    got = dict(ranking.ntiles(df, 5, {"tile": "value"}, "key").select("key", "tile").collect())
+    assert got == dict(df.select("key", F.ntile(5).over(Window.orderBy("value", "key"))).collect())
 
 
 def test_salted_top_k_equals_plain_window(spark):
