@@ -379,11 +379,21 @@ def stream_order_state_upsert(spark: SparkSession, location: str) -> DataFrame:
     return streams.read_order_state(spark, f"{root}/state")
 
 
+def stream_unpaid_orders(spark: SparkSession, location: str, max_minutes: int = 60) -> DataFrame:
+    """Stream orders, lines and payments to completion; the completed orders without a timely payment."""
+    configure(spark)
+    root = scratch_folder(spark, "stream-unpaid-orders")
+    sources = (_stream_source(location, table) for table in ("orders", "order_items", "payments"))
+    streams.start_unpaid_orders(spark, *sources, f"{root}/standings", f"{root}/checkpoint", max_minutes).awaitTermination()
+    return streams.read_unpaid_orders(spark, f"{root}/standings")
+
+
 def stream_hourly_orders_watermarked(spark: SparkSession, location: str, lateness: str = "10 days") -> DataFrame:
     """Stream completed orders to completion; the final hourly rows emitted so far."""
     configure(spark)
     root = scratch_folder(spark, "stream-hourly-orders")
-    totals = sales.order_totals(_tables(spark, location))
+    sales.order_totals(_tables(spark, location)).select("order_id", "order_revenue").write.parquet(f"{root}/order-totals", mode="errorifexists")
+    totals = spark.read.parquet(f"{root}/order-totals")  # else every micro-batch would sum all lines again
     streams.start_hourly_orders(spark, _stream_source(location, "orders"), totals, f"{root}/out",
                                 f"{root}/checkpoint", lateness).awaitTermination()
     return spark.read.schema(streams.HOURLY_SCHEMA).parquet(f"{root}/out")

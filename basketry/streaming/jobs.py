@@ -1,4 +1,4 @@
-"""Streaming jobs: payments de-duplication and daily totals, order state, hourly orders, lapses.
+"""Streaming jobs: payments de-duplication and daily totals, order state, unpaid orders, hourly orders, lapses.
 
 Each `start_*` function starts a streaming query from a file source and
 returns it (by default with an availableNow trigger, which processes what
@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -143,6 +144,57 @@ def read_order_state(spark: SparkSession, table_root: str) -> DataFrame:
     return _newest_order_rows(_first_copies(stored)).select(*ORDER_FIELDS, F.col("source_record_id").cast("bigint"))
 
 
+UNPAID_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("ordered_at", T.TimestampType()),
+    T.StructField("due_at", T.TimestampType()),
+])
+UNPAID_VERSION_SCHEMA = T.StructType([*UNPAID_SCHEMA.fields, T.StructField("unpaid", T.BooleanType()), T.StructField("version", T.LongType())])
+#: Stands for a payment whose time is unknown, which counts as in time.
+LONG_AGO = dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc)
+
+
+def start_unpaid_orders(spark: SparkSession, orders_source: str, lines_source: str, payments_source: str, table_root: str, checkpoint: str,
+                        max_minutes: int = 60, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Report completed orders with lines that got no payment within `max_minutes`, and withdraw reports that a payment refutes.
+
+    The three streams become one of facts about orders. Per order the state
+    holds the smallest summary of them: the order itself, whether it has a
+    line, and its earliest payment. Facts only add up, so repeated rows change
+    nothing and no stream has to wait for another. Nothing is ever too late,
+    so the state keeps every order; large shops need RocksDB for it. Each
+    micro-batch stores the new standing of the orders it touched
+    (`read_unpaid_orders` gives the reports that stand).
+    """
+    results = BatchResults(spark, table_root, UNPAID_VERSION_SCHEMA)
+    results.claim(checkpoint)
+    read = lambda source, table: read_stream(spark, source, SCHEMAS[table], max_files)
+    orders = read(orders_source, "orders").where(F.col("status") == COMPLETED).select("order_id", "customer_id", "ordered_at")
+    lines = read(lines_source, "order_items").select("order_id", F.lit(True).alias("has_line"))
+    payments = read(payments_source, "payments").select("order_id", F.coalesce("paid_at", F.lit(LONG_AGO)).alias("first_paid_at"))
+    facts = orders.unionByName(lines, allowMissingColumns=True).unionByName(payments, allowMissingColumns=True)
+    summary = facts.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.max("ordered_at").alias("ordered_at"),
+        F.max("has_line").alias("has_line"), F.min("first_paid_at").alias("first_paid_at"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        due = F.col("ordered_at") + F.make_interval(mins=F.lit(max_minutes))
+        known = batch.where(F.col("ordered_at").isNotNull() & F.col("has_line")).withColumn("due_at", due)
+        unpaid = F.col("first_paid_at").isNull() | (F.col("first_paid_at") > F.col("due_at"))
+        results.write(known.select("order_id", "customer_id", "ordered_at", "due_at", unpaid.alias("unpaid"), F.lit(batch_id).cast("long").alias("version")), batch_id)
+
+    writer = summary.writeStream.foreachBatch(store).outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_unpaid_orders(spark: SparkSession, table_root: str) -> DataFrame:
+    """The reports that stand: orders whose newest stored standing is unpaid."""
+    stored = BatchResults(spark, table_root, UNPAID_VERSION_SCHEMA).read()
+    newest = stored.groupBy("order_id").agg(F.max_by(F.struct("customer_id", "ordered_at", "due_at", "unpaid"), "version").alias("v"))
+    return newest.where("v.unpaid").select("order_id", "v.customer_id", "v.ordered_at", "v.due_at")
+
+
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, orders bigint, revenue decimal(38,2)"
 
 
@@ -186,14 +238,14 @@ def _lapse_state(days: int):
             if not alerted:
                 yield alert(customer_id, last)
             return
-        times = sorted(t for pdf in batches for t in pdf["ordered_at"].tolist())
+        days = sorted(day for pdf in batches for day in zip(pdf["first_at"].tolist(), pdf["last_at"].tolist(), strict=True))
         last, alerted = state.get if state.exists else (None, False)
-        for t in times:
-            if last is not None and t <= last:
+        for first_of_day, last_of_day in days:
+            if last is not None and last_of_day <= last:
                 continue
-            if last is not None and not alerted and t - last >= gap:
+            if last is not None and not alerted and first_of_day - last >= gap:
                 yield alert(customer_id, last)
-            last, alerted = t, False
+            last, alerted = last_of_day, False
         deadline = int((pd.Timestamp(last) + gap).timestamp() * 1000)
         if not alerted and deadline <= state.getCurrentWatermarkMs():
             alerted = True
@@ -204,6 +256,13 @@ def _lapse_state(days: int):
     return step
 
 
+def _first_and_last_of_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per customer and day of each Arrow batch, so that a shared account brings days, not orders, to its state."""
+    for pdf in batches:
+        day = pdf["ordered_at"].dt.floor("D")
+        yield pdf.groupby(["customer_id", day], sort=False)["ordered_at"].agg(first_at="min", last_at="max").reset_index("customer_id")
+
+
 def start_lapse_alerts(spark: SparkSession, orders_source: str, sink: str, checkpoint: str,
                        days: int = 90, lateness: str = "10 days", max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
@@ -215,8 +274,9 @@ def start_lapse_alerts(spark: SparkSession, orders_source: str, sink: str, check
     watermark passes last order + `days`. A new order re-arms the timer.
     """
     orders = (read_stream(spark, orders_source, SCHEMAS["orders"], max_files)
-              .where(F.col("status") == COMPLETED).select("customer_id", "ordered_at")
-              .withWatermark("ordered_at", lateness))
+              .where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull()).select("customer_id", "ordered_at")
+              .mapInPandas(_first_and_last_of_day, "customer_id string, first_at timestamp, last_at timestamp")
+              .withWatermark("last_at", lateness))
     alerts = orders.groupBy("customer_id").applyInPandasWithState(
         _lapse_state(days), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (alerts.writeStream.format("parquet").option("path", sink)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from basketry.schema import SCHEMAS
+from basketry.plans import duckdb_sql
+from basketry.schema import SCHEMAS, STORED_NAMES
 from basketry.sources.tables import EXPORT_SCHEMA
 from basketry.streaming import jobs as streams
-from tests.compare import normalise
+from tests.compare import assert_same, duckdb_over, normalise
 from tests.python_parsing import parse_record
 
 
@@ -140,3 +143,54 @@ def test_lapse_alerts_once_per_lapse(spark, scratch_dir):
     got = sorted((r["customer_id"], r["last_order_at"]) for r in
                  spark.read.schema(streams.ALERT_SCHEMA).parquet(str(root / "out")).collect())
     assert got == [("A", day(0)), ("A", day(200)), ("B", day(120))]
+
+
+@pytest.mark.parametrize("ahead", ["orders", "payments"])
+def test_unpaid_orders_equal_the_batch_answer_whichever_stream_is_ahead(spark, small_dir, scratch_dir, ahead):
+    root = scratch_dir / f"stream-unpaid-{ahead}"
+    tables = {"orders": "ordered_at", "order_items": "order_item_id", "payments": "paid_at"}
+    files = {t: _chunks(spark.read.schema(SCHEMAS[t]).parquet(f"{small_dir}/{STORED_NAMES[t]}.parquet"), [key], root / f"staged-{t}", 3) for t, key in tables.items()}
+
+    def run():
+        streams.start_unpaid_orders(spark, *(str(root / t) for t in tables), str(root / "out"), str(root / "ck"), max_files=2).awaitTermination()
+
+    for table in tables:
+        _feed(files[table], root / table, 0, 3 if table == ahead else 1)
+    run()
+    before = {r["order_id"] for r in streams.read_unpaid_orders(spark, str(root / "out")).collect()}
+    for table in tables:
+        _feed(files[table], root / table, 0, 3)
+    run()  # goes on from the checkpoint
+    got = streams.read_unpaid_orders(spark, str(root / "out"))
+    assert_same(got, duckdb_over(small_dir), duckdb_sql("stream_unpaid_orders"), ahead)
+    if ahead == "orders":
+        assert before - {r["order_id"] for r in got.collect()}  # payments that came later withdrew reports
+
+
+def test_unpaid_orders_by_hand(spark, scratch_dir):
+    import datetime as dt
+
+    root, noon = scratch_dir / "stream-unpaid-by-hand", dt.datetime(2024, 1, 1, 12)
+    # made-up orders for the test: A is paid after exactly an hour, B a minute later, C before the order, D at an unknown time,
+    # E never; F has no line, G is cancelled.
+    orders = [(o, "C1", noon, "cancelled" if o == "G" else "completed", 1, None) for o in "ABCDEFG"]
+    minutes = {"A": 60, "B": 61, "C": -5}
+    payments = [(f"P{o}", o, None if o == "D" else noon + dt.timedelta(minutes=minutes[o]), "card", 1) for o in "ABCD"]
+    lines = [(f"I{o}", o, "P1", 1, 1, 0) for o in "ABCDEG"] * 2
+    for table, rows in {"orders": orders, "order_items": lines, "payments": payments}.items():
+        typed = [tuple(Decimal(v) if isinstance(f.dataType, T.DecimalType) else v for v, f in zip(row, SCHEMAS[table].fields, strict=True)) for row in rows]
+        spark.createDataFrame(typed, SCHEMAS[table]).coalesce(1).write.parquet(str(root / table))
+    streams.start_unpaid_orders(spark, *(str(root / t) for t in ("orders", "order_items", "payments")), str(root / "out"), str(root / "ck")).awaitTermination()
+    rows = streams.read_unpaid_orders(spark, str(root / "out")).orderBy("order_id").collect()
+    assert [(r["order_id"], r["due_at"]) for r in rows] == [("B", noon + dt.timedelta(hours=1)), ("E", noon + dt.timedelta(hours=1))]
+
+
+def test_lapse_alerts_of_a_busy_account_in_one_batch(spark, scratch_dir):
+    import datetime as dt
+
+    # made-up orders for the test: many a day, then none for 100 days
+    start, root = dt.datetime(2024, 1, 1), scratch_dir / "stream-lapse-busy"
+    times = [start + dt.timedelta(days=d, minutes=m) for d in (*range(10), *range(110, 115)) for m in range(0, 1440, 60)]
+    spark.createDataFrame([(f"O{i}", "guest", t, "completed", 1, None) for i, t in enumerate(times)], SCHEMAS["orders"]).write.parquet(str(root / "source"))
+    streams.start_lapse_alerts(spark, str(root / "source"), str(root / "out"), str(root / "ck"), days=90).awaitTermination()
+    assert [r["last_order_at"] for r in spark.read.schema(streams.ALERT_SCHEMA).parquet(str(root / "out")).collect()] == [times[239]]
