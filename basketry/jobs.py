@@ -326,9 +326,11 @@ def incremental_order_upsert(spark: SparkSession, location: str, target: str | N
     return loading.read_upserted_orders(spark, target)
 
 
-def customer_history(spark: SparkSession, location: str) -> DataFrame:
-    states = loading.customer_states(_raw(spark, location).customers, _export(spark, location))
-    return loading.customer_history(states)
+def customer_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """The customer history stored under `target`, after every export day not yet in it; by default it is a new one."""
+    target = target or scratch_folder(spark, "customer-history")
+    loading.update_customer_history(_raw(spark, location).customers, _export(spark, location), target)
+    return loading.read_customer_history(spark, target)
 
 
 def write_csv_export(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:

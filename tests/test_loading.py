@@ -15,7 +15,8 @@ from basketry.functions.parsing import parse_timestamp
 from basketry.plans import loading
 from basketry.plans.quality import table_row_counts
 from basketry.schema import CSV_FILES, SCHEMAS, STORED_NAMES, Tables
-from basketry.sources import exports, snapshots
+from basketry.sources import change_sets, exports, snapshots
+from basketry.sources.change_sets import ChangeSets
 from basketry.sources.csv_files import read_csv_tables
 from basketry.sources.tables import scan_tables
 from tests.compare import normalise
@@ -219,11 +220,7 @@ def _python_upsert(location: str) -> dict:
         orders[r["order_id"]] = (tuple(r[c] for c in loading.ORDER_COLUMNS), None)
     records = [r for r in pq.read_table(f"{location}/shop_export_records.parquet").to_pylist()
                if r["file_name"] == "orders.csv"]
-    first: dict[str, dict] = {}
-    for r in records:
-        if r["record"] not in first or r["record_id"] < first[r["record"]]["record_id"]:
-            first[r["record"]] = r
-    for r in sorted(first.values(), key=lambda r: (r["export_day"], r["record_id"])):
+    for r in sorted(records, key=lambda r: (r["export_day"], r["record_id"])):
         values, errors = parse_record("orders", r["record"])
         if errors or values[0] is None:
             continue
@@ -241,7 +238,7 @@ def test_incremental_upsert_resumes_and_matches_python(spark, small_dir, scratch
     last = loading.upsert_orders(raw, export, target)
     assert last == days[-1]
     assert loading.upsert_orders(raw, export, target) == last
-    assert sorted(loading._committed_days(spark, target)) == [loading.START, *days]
+    assert loading.stored_orders(spark, target).committed_days() == [loading.START, *days]
     stored = loading.read_upserted_orders(spark, target)
     want = _python_upsert(small_dir)
     assert normalise(tuple(r) for r in stored.collect()) == want
@@ -276,3 +273,46 @@ def _python_history(location: str) -> Counter:
 def test_customer_history_matches_python(spark, small_dir):
     got = normalise(tuple(r) for r in jobs.customer_history(spark, small_dir).collect())
     assert got == _python_history(small_dir)
+
+
+def test_customer_history_grows_by_changed_versions_only(spark, small_dir, scratch_dir):
+    target = str(scratch_dir / "history")
+    customers, export = scan_tables(spark, small_dir).customers, jobs._export(spark, small_dir)
+    days = sorted(r[0] for r in export.where("file_name = 'customers.csv'").select("export_day").distinct().collect())
+    for day in (days[0], days[len(days) // 2], None):
+        loading.update_customer_history(customers, export, target, day)
+    assert loading.update_customer_history(customers, export, target) == days[-1]
+    assert normalise(tuple(r) for r in loading.read_customer_history(spark, target).collect()) == _python_history(small_dir)
+    stored = loading.stored_history(spark, target)
+    written = [spark.read.parquet(f"{stored.root}/sets/{name}") for name in stored._open_sets()]
+    assert len(written) == 3 and all(later.count() < written[0].count() / 2 for later in written[1:])
+    before = written[0]
+    for later in written[1:]:  # no version was written again as it was
+        assert later.drop("day").intersect(before.drop("day")).isEmpty()
+        before = before.union(later)
+
+
+def test_change_sets_stay_few_and_survive_stops(spark, scratch_dir, monkeypatch):
+    stored, latest = ChangeSets(spark, str(scratch_dir / "sets"), ["key"]), {}
+    with pytest.raises(FileNotFoundError):
+        stored.read()
+    monkeypatch.setattr(change_sets, "MOST_SETS", 3)
+
+    def changes(days):
+        return spark.createDataFrame([(key, f"{key}.{day}", day) for day in days for key in range(day % 3, 9, 3)], "key int, value string, day int")
+
+    for day in range(0, 20, 2):
+        stored.commit(changes([day, day + 1]), [day, day + 1])
+        latest |= {row["key"]: row["value"] for row in changes([day, day + 1]).orderBy("day").collect()}
+        assert len(stored._open_sets()) <= 4
+        assert {row["key"]: row["value"] for row in stored.read().collect()} == latest
+    # A stop before any mark, one between two marks, and one while merging.
+    changes([20]).write.parquet(f"{stored.root}/sets/stopped")
+    changes([20, 21]).write.parquet(f"{stored.root}/sets/halfway")
+    stored._mark("commits", 20, "halfway")
+    changes([5]).write.parquet(f"{stored.root}/sets/merging")
+    latest |= {row["key"]: row["value"] for row in changes([20]).collect()}
+    assert {row["key"]: row["value"] for row in stored.read().collect()} == latest and max(stored.committed_days()) == 20
+    stored.commit(changes([21]), [21])
+    latest |= {row["key"]: row["value"] for row in changes([21]).collect()}
+    assert {row["key"]: row["value"] for row in stored.read().collect()} == latest
