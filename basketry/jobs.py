@@ -439,7 +439,7 @@ def clustered_layout_write(spark: SparkSession, location: str, root: str | None
     tables = _tables(spark, location)
     layout.write_report_layouts(spark, tables, root, database, buckets)
     counts = [
-        spark.table(f"{database}.orders_by_customer").groupBy().count().select(F.lit("orders_by_customer").alias("layout"), F.col("count").alias("rows")),
+        spark.read.parquet(f"{root}/orders_by_customer").groupBy().count().select(F.lit("orders_by_customer").alias("layout"), F.col("count").alias("rows")),
         layout.completed_orders_from_layout(spark, root).groupBy().count().select(F.lit("completed_orders_by_time").alias("layout"), F.col("count").alias("rows")),
         spark.table(f"{database}.lines_by_order").groupBy().count().select(F.lit("lines_by_order").alias("layout"), F.col("count").alias("rows")),
         spark.table(f"{database}.returns_by_line").groupBy().count().select(F.lit("returns_by_line").alias("layout"), F.col("count").alias("rows")),

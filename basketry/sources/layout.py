@@ -1,7 +1,8 @@
 """Clustered storage layouts that let the reports read less.
 
-* orders bucketed by customer_id and sorted by (customer_id, ordered_at):
-  per-customer reports join and aggregate without a shuffle;
+* orders in ranges of (customer_id, ordered_at), one file each: reads of some
+  customers skip the other files, and a customer with many orders, such as
+  the guest account, is split by time;
 * orders partitioned by status and sorted by ordered_at within files:
   completed-order scans skip other statuses and prune by time from Parquet
   row-group statistics;
@@ -9,7 +10,8 @@
   the order and refund joins read co-located buckets.
 
 Bucketed layouts are catalog tables (bucketing lives in the catalog);
-their files go to the given location.
+their files go to the given location. Every bucket is one file, however many
+tasks held its rows.
 """
 
 from __future__ import annotations
@@ -22,10 +24,15 @@ from basketry.schema import Tables
 
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int, by: str, sort: list[str]) -> None:
     """Write `df` as a catalog table bucketed by `by`, sorted by `sort`, with files under `path`."""
-    (df.write.mode("errorifexists").format("parquet").option("path", path)
+    (df.repartition(buckets, by).write.mode("errorifexists").format("parquet").option("path", path)
      .bucketBy(buckets, by).sortBy(*sort).saveAsTable(table))
 
 
+def write_ranges(df: DataFrame, path: str, files: int, by: list[str]) -> None:
+    """Write `df` as at most so many files, each with one range of the columns `by`, in order."""
+    df.repartitionByRange(files, *by).sortWithinPartitions(*by).write.mode("errorifexists").parquet(path)
+
+
 def write_partitioned_by_time(df: DataFrame, path: str, partition: str, time_col: str) -> None:
     """Partition by `partition`; rows sorted by time within each file for min/max pruning."""
     (df.repartitionByRange(partition, time_col).sortWithinPartitions(partition, time_col)
@@ -33,13 +40,12 @@ def write_partitioned_by_time(df: DataFrame, path: str, partition: str, time_col
 
 
 def write_report_layouts(spark: SparkSession, tables: Tables, root: str, database: str, buckets: int) -> list[str]:
-    """Write the four layouts under `root`, registering bucketed tables in `database`."""
+    """Write the four layouts under `root`, in `buckets` files each, registering bucketed tables in `database`."""
     root = root.rstrip("/")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
     written = []
-    write_clustered(tables.orders, f"{database}.orders_by_customer", f"{root}/orders_by_customer",
-                    buckets, "customer_id", ["customer_id", "ordered_at"])
-    written.append(f"{database}.orders_by_customer")
+    write_ranges(tables.orders, f"{root}/orders_by_customer", buckets, ["customer_id", "ordered_at"])
+    written.append(f"{root}/orders_by_customer")
     write_partitioned_by_time(tables.orders, f"{root}/orders_by_status", "status", "ordered_at")
     written.append(f"{root}/orders_by_status")
     write_clustered(tables.order_items, f"{database}.lines_by_order", f"{root}/lines_by_order",

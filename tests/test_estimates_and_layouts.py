@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry import jobs
-from basketry.schema import TABLE_ORDER
+from basketry.schema import FOREIGN_KEYS, TABLE_ORDER, Tables
+from basketry.sources import layout
 from basketry.sources.jdbc import write_jdbc
 from basketry.sources.tables import scan_tables
 from tests.compare import duckdb_over
@@ -70,19 +72,26 @@ def test_sample_is_reproducible_and_sized_by_month(spark, small_dir):
     assert sorted(other.collect()) != sorted(first.collect())
 
 
-def test_jdbc_reload_empties_children_first_and_loads_parents_first(spark, small_dir):
+def test_jdbc_reload_stages_all_rows_and_swaps_in_one_transaction(spark, small_dir):
     calls = []
+    # made-up connection URL for the test; nothing is contacted
+    url = "jdbc:postgresql://example.invalid/shop"
+    write = lambda df, table, to, properties: calls.append(("write", table, to, properties["batchsize"]))
+    execute = lambda session, to, properties, statements: calls.append(("execute", to, *statements))
+    statements = write_jdbc(scan_tables(spark, small_dir), url, {"user": "shop"}, 500, write, execute)
+    assert calls[:6] == [("write", f"{table}_staging", url, "500") for table in TABLE_ORDER]
+    assert calls[6:] == [("execute", url, *statements)]
+    # No table is emptied without those that refer to it, and parents are filled before children.
+    assert [s for s in statements if "TRUNCATE" in s] == ["TRUNCATE TABLE " + ", ".join(reversed(TABLE_ORDER))]
+    filled = [s.split()[2] for s in statements if s.startswith("INSERT")]
+    assert filled == list(TABLE_ORDER) and all(filled.index(parent) < filled.index(child) for child, _, parent in FOREIGN_KEYS)
 
-    def recording_writer(df, table, mode, properties):
-        calls.append((table, mode, properties.get("batchsize"), properties.get("truncate")))
+    def refuse(*_):
+        raise OSError("disk full")
 
-    # made-up connection URL for the test; nothing is contacted
-    steps = write_jdbc(scan_tables(spark, small_dir), "jdbc:postgresql://example.invalid/shop",
-                       batch_size=500, writer=recording_writer)
-    assert [t for t, a in steps if a == "empty"] == list(reversed(TABLE_ORDER))
-    assert [t for t, a in steps if a == "insert"] == list(TABLE_ORDER)
-    assert all(c[1] == "overwrite" and c[3] == "true" for c in calls[:6])
-    assert all(c[1] == "append" and c[2] == "500" for c in calls[6:])
+    with pytest.raises(OSError):
+        write_jdbc(scan_tables(spark, small_dir), url, writer=refuse, execute=execute)
+    assert len(calls) == 7  # a failed write never reaches the swap
 
 
 def test_clustered_layouts_keep_every_row(spark, small_dir, scratch_dir):
@@ -95,3 +104,16 @@ def test_clustered_layouts_keep_every_row(spark, small_dir, scratch_dir):
     assert counts["returns_by_line"] == t.returns.count()
     detail = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED basketry_test_layouts.lines_by_order").collect()}
     assert detail.get("Bucket Columns") == "[`order_id`]"
+
+
+def test_layout_files_stay_few_and_split_the_busiest_customer(spark, small_dir, scratch_dir):
+    root = scratch_dir / "few-files"
+    t = jobs._tables(spark, small_dir)
+    layout.write_report_layouts(spark, Tables(**{name: df.repartition(7) for name, df in t.items()}), str(root), "basketry_few_files", 4)
+    for name in ("orders_by_customer", "lines_by_order", "returns_by_line"):
+        assert len(list((root / name).glob("part-*"))) <= 4
+    stored = spark.read.parquet(str(root / "orders_by_customer")).select("customer_id", "ordered_at", F.input_file_name().alias("file"))
+    busiest = stored.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_distinct("file").alias("files")).orderBy(F.desc("n")).first()
+    spans = sorted(tuple(r)[1:] for r in stored.groupBy("file").agg(F.min(F.struct("customer_id", "ordered_at")), F.max(F.struct("customer_id", "ordered_at"))).collect())
+    assert busiest["n"] < t.orders.count() / 4 or busiest["files"] > 1
+    assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))  # each file holds one range
