@@ -9,13 +9,15 @@ ISO-8601 with microseconds and a +00:00 offset; decimals keep their scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.schema import CSV_FILES, SCHEMAS, Tables
 from basketry.functions.parsing import CSV_READ_OPTIONS, missing_to_null
+from basketry.sources.csv_records import read_csv_records
 from basketry.sources.exports import typed_fields
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -53,24 +55,28 @@ def read_csv_table(spark: SparkSession, folder: str, table: str, quoted_empty_is
     """Read a headed CSV table back into typed rows, by the export loader's rules.
 
     Columns match by the names in the header, in any order; others are left
-    out. Spark's CSV reader splits the fields (quoted line breaks allowed);
+    out. Several tasks share a large file, also with line breaks in its fields;
     the missing-value tokens become null and each field is parsed to its type.
     A missing file, or one without a declared column, is an error naming the file.
     """
     path = f"{folder.rstrip('/')}/{CSV_FILES[table]}"
     fields = SCHEMAS[table].fields
-    options = {**CSV_READ_OPTIONS, "header": "true", "multiLine": "true"}
+    options = dict(CSV_READ_OPTIONS)
     if quoted_empty_is_null:
         options["emptyValue"] = options["nullValue"]
     try:
-        header = spark.read.options(**options).csv(path).columns
+        header = spark.read.options(**options, header="true").csv(path).columns
     except AnalysisException as error:
         raise FileNotFoundError(f"table {table}: cannot read {path}") from error
     missing = [f.name for f in fields if f.name not in header]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    text_schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    raw = spark.read.schema(text_schema).options(**options, mode="FAILFAST", enforceSchema="false").csv(path)
+    names = [f"c{i}" for i in range(len(header))]
+    values = F.from_csv("record", ", ".join(f"{name} string" for name in names), {**options, "mode": "FAILFAST"})
+    records = read_csv_records(spark, path).select("leads", F.inline(F.array(values)))
+    same_header = reduce(lambda a, b: a & b, (F.col(name) == F.lit(column) for name, column in zip(names, header, strict=True)))
+    is_row = F.when(~F.col("leads"), True).when(same_header, False).otherwise(F.raise_error(F.lit(f"a file under {path} has another header")).cast("boolean"))
+    raw = records.where(is_row).toDF("leads", *header)
     text = {f.name: missing_to_null(F.col(f.name)) for f in fields}
     if quoted_empty_is_null:
         text = {name: F.nullif(F.nullif(value, F.lit("")), F.lit(options["nullValue"])) for name, value in text.items()}
