@@ -170,18 +170,24 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2)
     return weights
 
 
-#: The weights are fitted on the calibration fold of at most about so many labelled texts of each class.
-MOST_LABELLED = 2_000
-FOLDS, CALIBRATION_FOLD = 5, 4
+#: The weights are fitted on a fifth of each class's labelled texts, but on so many if the other half leaves them, and on a fifth of this bound at most.
+MOST_LABELLED, FEWEST_LABELLED = 2_000, 10
+FOLDS = 5
 
 
 def _usable_labels(labels: DataFrame, most: int) -> DataFrame:
-    """Labels outside the held-out fold, and whether the text serves to fit the weights; the n-grams of all others are counted."""
-    labels = stored(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), _fold().alias("fold")).where("toxic in (0, 1) and fold != 0").distinct())
-    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, most / max(sizes.get(1, 0), 1)).otherwise(most / max(sizes.get(0, 0), 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share
-    return stored(labels.select("doc_id", "toxic", ((F.col("fold") == CALIBRATION_FOLD) & drawn).alias("weighs")))
+    """Labels outside the held-out fold, and whether the text serves to fit the weights; the n-grams of all others are counted.
+
+    Of each class the texts with the smallest hashes are taken, so a class with two labelled texts has one on either side.
+    """
+    labels = stored(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")).where((F.col("toxic").isin(0, 1)) & (_fold() != 0)).distinct())
+    limits = {0: None, 1: None}
+    for row in labels.groupBy("toxic").count().collect():
+        size = row["count"]
+        share = min(max(1 / FOLDS, min(1 / 2, FEWEST_LABELLED / size)), most / FOLDS / size)
+        limits[row["toxic"]] = labels.where(F.col("toxic") == row["toxic"]).agg(F.percentile_approx("draw", share, 10_000)).first()[0]
+    weighs = F.when(F.col("toxic") == 1, F.col("draw") <= F.lit(limits[1])).otherwise(F.col("draw") <= F.lit(limits[0]))
+    return stored(labels.select("doc_id", "toxic", weighs.alias("weighs")))
 
 
 def _fold():
@@ -232,8 +238,8 @@ def ratio_tables(models):
 def score_documents(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
     """Per document: whether it was held out from learning, its score from 0 to 1, and the predicted label.
 
-    labels: doc_id and toxic (0, 1 or null). most: the bound on labelled texts
-    of each class whose calibration fold the weights are fitted on. A null or empty text gets the score of a text
+    labels: doc_id and toxic (0, 1 or null). most: the weights are fitted on at
+    most about a fifth of so many labelled texts of each class. A null or empty text gets the score of a text
     without telling words. Repeated rows are scored each for itself.
     """
     models = documents.sparkSession.sparkContext.broadcast(fit(documents, labels, most))
