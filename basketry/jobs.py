@@ -287,12 +287,13 @@ def parse_refunds_export(spark: SparkSession, location: str) -> DataFrame:
     return exports.parse_export(_export(spark, location), "returns")
 
 
-def load_full_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def load_full_refresh(spark: SparkSession, location: str, target: str | None = None, fail: bool = False) -> DataFrame:
     """The 64-rule load report, after replacing the tables under `target` if no rule is broken.
 
-    The default target is a new folder under the checkpoint dir.
+    The default target is a new folder under the checkpoint dir. With `fail`,
+    a broken rule raises `LoadRejected`.
     """
-    return loading.load_full_refresh(_export(spark, location), target or scratch_folder(spark, "full-refresh"))
+    return loading.load_full_refresh(_export(spark, location), target or scratch_folder(spark, "full-refresh"), fail)
 
 
 def load_with_quarantine(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

@@ -146,6 +146,9 @@ def test_full_refresh_replaces_or_keeps_everything(spark, scratch_dir):
     report = loading.load_report(loading.parse_files(clean)).collect()
     assert len(report) == 64 and all(r["violations"] == 0 for r in report)
     assert loading.load_full_refresh(clean, target).collect() == report
+    stored = {r["table_name"]: r["rows"] for r in table_row_counts(snapshots.read_latest_snapshot(spark, target)).collect()}
+    loads = loading.read_row_counts(spark, target).collect()
+    assert {r["table_name"]: r["rows"] for r in loads} == stored and sum(stored.values()) > 0
     counts = {r["table_name"]: r["rows"] for r in table_row_counts(snapshots.read_latest_snapshot(spark, target)).collect()}
     assert counts["shop_orders"] == 2 and counts["shop_order_lines"] == 1
     first = snapshots.latest_snapshot(spark, target)
