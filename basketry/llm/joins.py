@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a few numbers that may be broadcast.
-MOST_BROADCAST_ROWS = 500_000
+#: Bytes that may be broadcast, and those of a row of a few numbers.
+MOST_BROADCAST_BYTES, ROW_BYTES = 20_000_000, 40
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,6 +17,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_stored(large: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join with a stored table of narrow rows: broadcast if it is short, else shuffled on both sides, where Spark splits hot keys."""
-    return large.join(F.broadcast(other) if other.count() <= MOST_BROADCAST_ROWS else other, on, how)
+def join_stored(large: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner", row_bytes: Column | None = None) -> DataFrame:
+    """Join with a stored table: broadcast if it is small, else shuffled on both sides, where Spark splits hot keys.
+
+    row_bytes: the size of each row, needed where rows hold arrays.
+    """
+    size = other.count() * ROW_BYTES if row_bytes is None else other.agg(F.sum(row_bytes)).first()[0] or 0
+    return large.join(F.broadcast(other) if size <= MOST_BROADCAST_BYTES else other, on, how)
