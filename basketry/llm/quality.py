@@ -154,5 +154,5 @@ def measure_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """The rows of documents that `measure_documents` keeps, unchanged."""
+    """The rows of documents that `measure_documents` keeps, unchanged. A null text has no words, so its row is dropped."""
     return kept_documents(documents, lambda texts, languages: measure_texts(texts, languages, vocabulary)["kept"], reads=["lang"])
