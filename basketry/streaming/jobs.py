@@ -8,18 +8,12 @@ the last committed micro-batch.
 
 from __future__ import annotations
 
-import sys
-
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry.functions.calendar import utc_date
 from basketry.schema import COMPLETED, SCHEMAS
@@ -27,10 +21,6 @@ from basketry.sources import exports
 from basketry.sources.tables import EXPORT_SCHEMA
 from basketry.streaming.tables import BatchResults
 
-# Functions of this module run on Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAILY_SCHEMA = T.StructType([
     T.StructField("paid_date", T.DateType()),
     T.StructField("payment_method", T.StringType()),
@@ -221,46 +211,6 @@ def start_hourly_orders(spark: SparkSession, orders_source: str, order_totals: D
 
 
 ALERT_SCHEMA = "customer_id string, last_order_at timestamp, lapsed_at timestamp"
-STATE_SCHEMA = "last_order_at timestamp, alerted boolean"
-
-
-def _lapse_state(days: int):
-    gap = dt.timedelta(days=days)
-
-    def alert(customer_id, last):
-        return pd.DataFrame({"customer_id": [customer_id], "last_order_at": [last], "lapsed_at": [last + gap]})
-
-    def step(key, batches, state: GroupState):
-        (customer_id,) = key
-        if state.hasTimedOut:
-            last, alerted = state.get
-            state.update((last, True))
-            if not alerted:
-                yield alert(customer_id, last)
-            return
-        days = sorted(day for pdf in batches for day in zip(pdf["first_at"].tolist(), pdf["last_at"].tolist(), strict=True))
-        last, alerted = state.get if state.exists else (None, False)
-        for first_of_day, last_of_day in days:
-            if last is not None and last_of_day <= last:
-                continue
-            if last is not None and not alerted and first_of_day - last >= gap:
-                yield alert(customer_id, last)
-            last, alerted = last_of_day, False
-        deadline = int((pd.Timestamp(last) + gap).timestamp() * 1000)
-        if not alerted and deadline <= state.getCurrentWatermarkMs():
-            alerted = True
-            yield alert(customer_id, last)
-        state.update((last, alerted))
-        if not alerted:
-            state.setTimeoutTimestamp(deadline)
-    return step
-
-
-def _first_and_last_of_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per customer and day of each Arrow batch, so that a shared account brings days, not orders, to its state."""
-    for pdf in batches:
-        day = pdf["ordered_at"].dt.floor("D")
-        yield pdf.groupby(["customer_id", day], sort=False)["ordered_at"].agg(first_at="min", last_at="max").reset_index("customer_id")
 
 
 def start_lapse_alerts(spark: SparkSession, orders_source: str, sink: str, checkpoint: str,
@@ -268,17 +218,21 @@ def start_lapse_alerts(spark: SparkSession, orders_source: str, sink: str, check
                        available_now: bool = True) -> StreamingQuery:
     """Alert once per lapse: a customer passing `days` without a new completed order.
 
-    Per customer the state is the last order time and whether its lapse was
-    already alerted. A gap of `days` or more between two orders alerts when
-    the later order arrives; otherwise an event-time timer fires once the
-    watermark passes last order + `days`. A new order re-arms the timer.
+    A customer's orders less than `days` apart form one session. It ends
+    `days` after its last order, and the alert is given once the watermark
+    passes that end, so no order that is merely late can refute it. The state
+    holds one row per open session.
     """
+    gap = dt.timedelta(days=days)
+    # A session takes in an order at its very end, which is one after `days` already; so it ends a microsecond earlier.
+    session_gap = f"{(gap - dt.timedelta(microseconds=1)) // dt.timedelta(microseconds=1)} microseconds"
+    # Else all orders of a shared account would meet in one task before they are merged.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     orders = (read_stream(spark, orders_source, SCHEMAS["orders"], max_files)
               .where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull()).select("customer_id", "ordered_at")
-              .mapInPandas(_first_and_last_of_day, "customer_id string, first_at timestamp, last_at timestamp")
-              .withWatermark("last_at", lateness))
-    alerts = orders.groupBy("customer_id").applyInPandasWithState(
-        _lapse_state(days), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+              .withWatermark("ordered_at", lateness))
+    alerts = orders.groupBy("customer_id", F.session_window("ordered_at", session_gap)).agg(F.max("ordered_at").alias("last_order_at")).select(
+        "customer_id", "last_order_at", (F.col("last_order_at") + F.lit(gap)).alias("lapsed_at"))
     writer = (alerts.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now).start()

@@ -194,3 +194,16 @@ def test_lapse_alerts_of_a_busy_account_in_one_batch(spark, scratch_dir):
     spark.createDataFrame([(f"O{i}", "guest", t, "completed", 1, None) for i, t in enumerate(times)], SCHEMAS["orders"]).write.parquet(str(root / "source"))
     streams.start_lapse_alerts(spark, str(root / "source"), str(root / "out"), str(root / "ck"), days=90).awaitTermination()
     assert [r["last_order_at"] for r in spark.read.schema(streams.ALERT_SCHEMA).parquet(str(root / "out")).collect()] == [times[239]]
+
+
+def test_a_late_order_prevents_a_lapse_alert(spark, scratch_dir):
+    import datetime as dt
+
+    # made-up orders for the test: the one of day 50 arrives after that of day 95
+    day = lambda d: dt.datetime(2024, 1, 1) + dt.timedelta(days=d)
+    source, root = scratch_dir / "stream-lapse-late-source", scratch_dir / "stream-lapse-late"
+    for order, customer, at in (("O1", "A", 0), ("O2", "A", 95), ("O3", "A", 50), ("O4", "C", 400)):
+        spark.createDataFrame([(order, customer, day(at), "completed", 1, None)], SCHEMAS["orders"]).coalesce(1).write.mode("append").parquet(str(source))
+    streams.start_lapse_alerts(spark, str(source), str(root / "out"), str(root / "ck"), days=90, lateness="60 days", max_files=1).awaitTermination()
+    got = [tuple(r) for r in spark.read.schema(streams.ALERT_SCHEMA).parquet(str(root / "out")).collect()]
+    assert got == [("A", day(95), day(185))]
