@@ -86,3 +86,16 @@ def test_return_rates_leave_out_the_line_itself(spark):
     assert rates(past) == {"I1": (0.0, 0.0), "I2": (1.0, 1.0), "I3": (2.0, 1.0)}
     flipped = past.withColumn("label", F.when(F.col("order_item_id") == "I2", 0.0).otherwise(F.col("label")))
     assert rates(flipped)["I2"] == rates(past)["I2"] and rates(flipped)["I3"] == (2.0, 0.5)
+
+
+def test_return_rates_keep_the_outcome_for_training(spark):
+    # made-up line for the test
+    lines = spark.createDataFrame(
+        [("I1", "C", "P", dt.date(2024, 1, 1), 1, 1.0, 0.0, "Bath", 1.0, True)],
+        "order_item_id string, customer_id string, product_id string, month date, quantity int, unit_price double, discount_pct double, category string, label double, known boolean")
+    assert [(r["label"], r["known"]) for r in models.earlier_return_rates(lines, lines.where("known")).collect()] == [(1.0, True)]
+
+
+def test_label_windows_of_earlier_cutoffs_end_by_the_cutoff():
+    cutoffs = models.earlier_cutoffs(dt.datetime(2024, 12, 31), 2)
+    assert cutoffs == [dt.datetime(2024, 10, 2), dt.datetime(2024, 7, 4)]
