@@ -287,7 +287,13 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _first_places(placed: DataFrame) -> DataFrame:
     """For each key that several documents hold, the first of them and its first place there."""
     shared = placed.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id")).where("first.doc_id != last_id")
-    return stored(shared.select("key", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at")))
+    return shared.select("key", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+
+
+def _shared_seeds(placed: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each with its first holder. Seeds are dealt out by key once, for both grouping and joining."""
+    dealt = placed.repartition("key")
+    return dealt.join(_first_places(dealt), "key").select("doc_id", "other_id", "at", "other_at")
 
 
 def _open_pairs(common: DataFrame) -> DataFrame:
@@ -328,7 +334,7 @@ def _long_matches(documents: DataFrame, common: DataFrame) -> DataFrame:
     id_type = documents.schema["doc_id"].dataType.simpleString()
     joined = join_stored(documents.select("doc_id", "text").where("text is not null"), pairs, "doc_id", row_bytes=ROW_BYTES + 8 * F.size("left"))
     runs = stored(joined.select("doc_id", "text", "left", "right").mapInArrow(cut, f"doc_id {id_type}, key long, at int"))
-    matches = join_stored(runs, _first_places(runs), "key").where("doc_id != other_id")
+    matches = join_stored(runs, stored(_first_places(runs)), "key").where("doc_id != other_id")
 
     in_order = Window.partitionBy("doc_id").orderBy("at")
     follows = lambda neighbour, step: F.coalesce((neighbour("other_id").over(in_order) == F.col("other_id")) & (neighbour("at").over(in_order) == F.col("at") + step) & (neighbour("other_at").over(in_order) == F.col("other_at") + step), F.lit(False))
@@ -364,7 +370,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     whole = known.where("doc_id != other_id").select("doc_id", "other_id", zero.alias("start"), F.col("n_words").alias("end"), zero.alias("other_start"), F.col("n_words").alias("other_end"), F.col("n_words").alias("n_equal")).distinct()
 
     placed = known.where("other_id is null or doc_id = other_id").select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("seed")).select("doc_id", F.col("seed.keys").alias("key"), F.col("seed.places").alias("at"))
-    common = stored(join_stored(placed, _first_places(placed), "key").select("doc_id", "other_id", "at", "other_at"))
+    common = stored(_shared_seeds(placed))
     matches = common.where("doc_id != other_id").unionByName(_long_matches(documents, common)).distinct()
     ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at")
     id_type = documents.schema["doc_id"].dataType.simpleString()
