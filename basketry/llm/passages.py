@@ -1,11 +1,13 @@
 """Find passages that documents share, word for word or with small changes, and cut out the later ones.
 
 Sampled runs of eight words are the seeds of a match. Each seed is matched with
-its first occurrence in the corpus only, so a passage in a million documents
+its first occurrence in the corpus, so a passage in a million documents
 gives a million matches, not their square. That document may hold just a part
 of the passage. So where neighbouring seeds lead to different documents, or one
 document holds too few of them in a row, every run of the least length of a
-passage is matched with its own first occurrence too. The matches of two documents are
+passage is matched with its own first occurrence too. Seeds that still lie in
+no passage are then compared with all their other earlier occurrences, and
+matched with those that have enough equal words around them. The matches of two documents are
 chained in order, a Fenwick tree finding each match's best predecessor under
 gap costs. Chains are then aligned word by word along their matches and past
 their ends, and split where too many words differ.
@@ -35,6 +37,8 @@ LEAST_WORDS, LEAST_SHARE = 40, 0.8
 GAP_COST = 0.1
 #: Words beyond a chain's ends that the alignment may take in, and what a differing word costs there.
 REACH, DIFFERENCE = 32, 3
+#: Words on either side of a seed that a passage of LEAST_WORDS equal words can reach.
+AROUND = int(LEAST_WORDS / LEAST_SHARE) - SEED
 #: A text is read once for its chains among so many neighbouring ones, and its words are handed on in batches of about so many.
 CHAIN_BLOCK, BATCH_WORDS = 4096, 1 << 19
 
@@ -346,6 +350,87 @@ def _long_matches(documents: DataFrame, common: DataFrame) -> DataFrame:
     return marked.select("doc_id", "other_id", (F.col("at") + F.col("step")).alias("at"), (F.col("other_at") + F.col("step")).alias("other_at"))
 
 
+def surroundings(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each seed the AROUND words before it, nearest first, and those after it, as short hashes; zero beyond the text."""
+    ends, steps = np.zeros(AROUND, dtype=np.uint16), np.arange(AROUND)
+    padded = np.concatenate([ends, (words >> np.uint64(49)).astype(np.uint16) + np.uint16(1), ends])
+    start = places[:, None] + AROUND
+    return np.concatenate([padded[start - 1 - steps], padded[start + SEED + steps]], axis=1)
+
+
+def most_equal(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """The most words that each row of `here` can have in common with that of `there`, in the same order. Zeros equal nothing.
+
+    This is the length of the longest common subsequence, with one bit for each word of `here`.
+    """
+    there = np.where(there == 0, np.uint16(0xFFFF), there)
+    equal = np.zeros((len(here), 64), dtype=bool)
+    free = np.full(len(here), 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+    for k in range(there.shape[1]):
+        np.equal(here, there[:, k : k + 1], out=equal[:, : here.shape[1]])
+        met = free & np.packbits(equal, axis=1, bitorder="little").view("<u8")[:, 0]
+        free = (free + met) | (free - met)
+    return np.bitwise_count(~free).astype(np.int64)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matches whose words around the seed can make a passage."""
+    for batch in batches:
+        here, there = (np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint16).reshape(-1, 2, AROUND) for name in ("around", "other_around"))
+        equal = SEED + most_equal(here[:, 0], there[:, 0]) + most_equal(here[:, 1], there[:, 1])
+        yield batch.select(["doc_id", "other_id", "at", "other_at"]).filter(pa.array(equal >= LEAST_WORDS))
+
+
+def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame) -> DataFrame:
+    """Matches of the seeds outside the passages found with all earlier documents that can share a passage around them.
+
+    common: the seeds that documents share, with their first holders, whose
+    place tells seeds apart. Holders with the same words around a seed are
+    compared once, as the first of them.
+    """
+    spans = stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    inside = F.exists("spans", lambda span: (span["start"] <= F.col("at")) & (span["end"] >= F.col("at") + SEED))
+    is_open = (F.col("doc_id") != F.col("other_id")) & ~F.coalesce(inside, F.lit(False))
+    seen = stored(join_stored(common, spans, "doc_id", "left", row_bytes=ROW_BYTES + 24 * F.size("spans")).select(*common.columns, is_open.alias("open")))
+    seed = ["other_id", "other_at"]
+    wanted = stored(seen.groupBy(*seed).agg(F.bool_or("open").alias("open"), F.count("*").alias("holders")).where("open and holders > 2").select(*seed))
+    held = stored(join_stored(seen, wanted, seed).groupBy("doc_id").agg(F.collect_list(F.struct("at", *seed, "open")).alias("held")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = TokenTable(word_hashes, np.uint64)
+        for group in (group for batch in batches for group in text_groups(batch)):
+            lists = group.column("held")
+            rows, owners = lists.flatten(), pc.list_parent_indices(lists)
+            places = np.split(np.asarray(rows.field("at")), np.cumsum(pc.list_value_length(lists))[:-1])
+            around = [row.tobytes() for words, at in zip(_word_hashes(table, group.column("text").to_pylist()), places, strict=True) for row in surroundings(words, at)]
+            yield pa.RecordBatch.from_arrays([group.column("doc_id").take(owners), *(rows.field(name) for name in ("at", *seed, "open")), pa.array(around, pa.binary())], names=["doc_id", "at", *seed, "open", "around"])
+        release_tables()
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    joined = join_stored(documents.select("doc_id", "text").where("text is not null"), held, "doc_id", row_bytes=ROW_BYTES + 32 * F.size("held"))
+    around = stored(joined.select("doc_id", "text", "held").mapInArrow(cut, f"doc_id {id_type}, at int, other_id {id_type}, other_at int, open boolean, around binary"))
+    firsts = around.groupBy(*seed, F.col("around").alias("other_around")).agg(F.min(F.struct("doc_id", "at")).alias("holder"))
+    pairs = around.where("open").join(firsts, seed).where("holder.doc_id < doc_id and holder.doc_id != other_id")
+    named = pairs.select("doc_id", F.col("holder.doc_id").alias("other_id"), "at", F.col("holder.at").alias("other_at"), "around", "other_around")
+    return named.mapInArrow(_alike, f"doc_id {id_type}, other_id {id_type}, at int, other_at int").distinct()
+
+
+def _passages_along(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    """The passages along the matches (doc_id, other_id, at, other_at) of two documents."""
+    ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    chained = stored(ordered.mapInArrow(_chained, f"doc_id {id_type}, other_id {id_type}, places array<int>, other_places array<int>"))
+    long_enough = F.element_at("places", -1) - F.element_at("places", 1) + SEED + 2 * WINDOW >= LEAST_WORDS
+    chained = stored(chained.where(long_enough).withColumn("chain_id", F.monotonically_increasing_id()))
+
+    here = _sides(documents, chained, "doc_id", "places").dropDuplicates(["chain_id"])
+    there = _sides(documents, chained, "other_id", "other_places").dropDuplicates(["chain_id"]).withColumnsRenamed({"start": "other_start", "words": "other_words"})
+    columns = f"doc_id {id_type}, other_id {id_type}, start long, end long, other_start long, other_end long, n_equal long"
+    passages = chained.join(here, "chain_id").join(there, "chain_id").mapInArrow(_aligned, columns)
+    longer = F.greatest(F.col("end") - F.col("start"), F.col("other_end") - F.col("other_start"))
+    return passages.where((F.col("n_equal") >= LEAST_WORDS) & (F.col("n_equal") >= LEAST_SHARE * longer))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of a document that an earlier one holds too: places by word number, ends exclusive, and equal words.
 
@@ -372,18 +457,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     placed = known.where("other_id is null or doc_id = other_id").select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("seed")).select("doc_id", F.col("seed.keys").alias("key"), F.col("seed.places").alias("at"))
     common = stored(_shared_seeds(placed))
     matches = common.where("doc_id != other_id").unionByName(_long_matches(documents, common)).distinct()
-    ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at")
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    chained = stored(ordered.mapInArrow(_chained, f"doc_id {id_type}, other_id {id_type}, places array<int>, other_places array<int>"))
-    long_enough = F.element_at("places", -1) - F.element_at("places", 1) + SEED + 2 * WINDOW >= LEAST_WORDS
-    chained = stored(chained.where(long_enough).withColumn("chain_id", F.monotonically_increasing_id()))
-
-    here = _sides(documents, chained, "doc_id", "places").dropDuplicates(["chain_id"])
-    there = _sides(documents, chained, "other_id", "other_places").dropDuplicates(["chain_id"]).withColumnsRenamed({"start": "other_start", "words": "other_words"})
-    columns = f"doc_id {id_type}, other_id {id_type}, start long, end long, other_start long, other_end long, n_equal long"
-    passages = chained.join(here, "chain_id").join(there, "chain_id").mapInArrow(_aligned, columns)
-    longer = F.greatest(F.col("end") - F.col("start"), F.col("other_end") - F.col("other_start"))
-    return whole.unionByName(passages.where((F.col("n_equal") >= LEAST_WORDS) & (F.col("n_equal") >= LEAST_SHARE * longer)))
+    found = stored(_passages_along(documents, matches))
+    return whole.unionByName(found).unionByName(_passages_along(documents, _further_matches(documents, common, found)))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
