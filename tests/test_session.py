@@ -1,9 +1,10 @@
-"""The session settings keep what one task reads from a shuffle at a fixed size."""
+"""What one task reads from a table or a shuffle, or ranks, has a fixed size."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from basketry.operators.ranking import global_rank
 from basketry.session import configure
 
 
@@ -23,3 +24,12 @@ def test_a_larger_table_is_read_by_more_tasks(spark, scratch_dir):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_more_rows_are_ranked_in_more_ranges(spark):
+    configure(spark)
+    rows = spark.range(2_000_000).select(F.xxhash64("id").alias("n"), *[F.xxhash64("id", F.lit(i)).alias(f"v{i}") for i in range(4)])
+    ranked, count = global_rank(rows, [F.col("n")])
+    ranges = ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), (F.max("rank0") - F.min("rank0") + 1).alias("width")).collect()
+    assert count == 2_000_000 and all(r["size"] == r["width"] for r in ranges)
+    assert len(ranges) > int(spark.conf.get("spark.sql.shuffle.partitions"))
