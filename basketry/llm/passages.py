@@ -6,8 +6,10 @@ gives a million matches, not their square. That document may hold just a part
 of the passage. So where neighbouring seeds lead to different documents, or one
 document holds too few of them in a row, every run of the least length of a
 passage is matched with its own first occurrence too. Seeds that still lie in
-no passage are then compared with all their other earlier occurrences, and
-matched with those that have enough equal words around them. The matches of two documents are
+no passage are then matched with all their other earlier occurrences that have
+enough equal words around them. A line that many texts hold does not make them
+alike: only occurrences that also share words beyond a differing one are
+compared. The matches of two documents are
 chained in order, a Fenwick tree finding each match's best predecessor under
 gap costs. Chains are then aligned word by word along their matches and past
 their ends, and split where too many words differ.
@@ -39,6 +41,8 @@ GAP_COST = 0.1
 REACH, DIFFERENCE = 32, 3
 #: Words on either side of a seed that a passage of LEAST_WORDS equal words can reach.
 AROUND = int(LEAST_WORDS / LEAST_SHARE) - SEED
+#: Passages with changed words go on for so many equal words somewhere beyond a differing one, as that costs DIFFERENCE.
+BEYOND = DIFFERENCE + 1
 #: A text is read once for its chains among so many neighbouring ones, and its words are handed on in batches of about so many.
 CHAIN_BLOCK, BATCH_WORDS = 4096, 1 << 19
 
@@ -373,12 +377,60 @@ def most_equal(here: np.ndarray, there: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~free).astype(np.int64)
 
 
+def runs_beyond(around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, key and preceding word of each run of BEYOND words that may follow a differing word on either side of a seed.
+
+    around: rows of `surroundings`. Words are taken outwards from the seed.
+    """
+    sides = around.reshape(-1, 2, AROUND).astype(np.uint64)
+    count = AROUND - BEYOND
+    keys = np.zeros((len(sides), 2, count), dtype=np.uint64) + np.arange(1, 3, dtype=np.uint64)[:, None]
+    for k in range(1, BEYOND + 1):
+        keys = (keys ^ sides[:, :, k : k + count]) * _MIX[k]
+        keys ^= keys >> np.uint64(29)
+    inside = sides[:, :, BEYOND:] != 0
+    return np.nonzero(inside)[0], keys[inside].view(np.int64), sides[:, :, :count][inside].astype(np.int32)
+
+
+def _arounds(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, 2 * AROUND)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, keys, before = runs_beyond(_arounds(batch.column("around")))
+        yield pa.RecordBatch.from_arrays([batch.column("place_id").take(pa.array(rows)), pa.array(keys ^ np.asarray(batch.column("seed"))[rows]), pa.array(before)], names=["place_id", "run", "before"])
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The matches whose words around the seed can make a passage."""
+    """The pairs of places whose words around the seed can make a passage."""
     for batch in batches:
-        here, there = (np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint16).reshape(-1, 2, AROUND) for name in ("around", "other_around"))
+        here, there = (_arounds(batch.column(name)).reshape(-1, 2, AROUND) for name in ("around", "other_around"))
         equal = SEED + most_equal(here[:, 0], there[:, 0]) + most_equal(here[:, 1], there[:, 1])
-        yield batch.select(["doc_id", "other_id", "at", "other_at"]).filter(pa.array(equal >= LEAST_WORDS))
+        yield batch.select(["place_id", "other_place_id"]).filter(pa.array(equal >= LEAST_WORDS))
+
+
+def _places_to_compare(places: DataFrame) -> DataFrame:
+    """Pairs (place_id, other_place_id) of one seed's surroundings that share a run which follows different words; the first is open.
+
+    places: place_id, seed, around, open. Any passage with changed words has
+    such a run, and those without are met by their long runs. Within a line
+    that many texts hold, all have the same word before a run: it gives no pairs.
+    """
+    runs = stored(places.select("place_id", "seed", "around").mapInArrow(_runs, "place_id long, run long, before int"))
+    parting = stored(runs.groupBy("run").agg(F.min("before").alias("least"), F.max("before").alias("most")).where("least < most").select("run"))
+    runs = stored(join_stored(runs, parting, "run").distinct())
+    before = runs.select("run", "before").distinct()
+    links = stored(before.join(before.withColumnRenamed("before", "other_before"), "run").where("before != other_before"))
+    wanted = join_stored(join_stored(runs, stored(places.where("open").select("place_id")), "place_id"), links, ["run", "before"])
+    return wanted.select("place_id", "run", "other_before").join(runs.toDF("run", "other_place_id", "other_before"), ["run", "other_before"]).select("place_id", "other_place_id").distinct()
+
+
+def _alike_places(places: DataFrame) -> DataFrame:
+    """Pairs (place_id, other_place_id) of one seed's surroundings that can make a passage with changed words; the first is open."""
+    around, size = places.select("place_id", "around"), F.lit(ROW_BYTES + 4 * AROUND)
+    sides = join_stored(join_stored(_places_to_compare(places), around, "place_id", row_bytes=size), around.toDF("other_place_id", "other_around"), "other_place_id", row_bytes=size)
+    return sides.mapInArrow(_alike, "place_id long, other_place_id long")
 
 
 def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame) -> DataFrame:
@@ -386,7 +438,7 @@ def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame)
 
     common: the seeds that documents share, with their first holders, whose
     place tells seeds apart. Holders with the same words around a seed are
-    compared once, as the first of them.
+    one place, compared once and named by the first of them.
     """
     spans = stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     inside = F.exists("spans", lambda span: (span["start"] <= F.col("at")) & (span["end"] >= F.col("at") + SEED))
@@ -408,11 +460,12 @@ def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     joined = join_stored(documents.select("doc_id", "text").where("text is not null"), held, "doc_id", row_bytes=ROW_BYTES + 32 * F.size("held"))
-    around = stored(joined.select("doc_id", "text", "held").mapInArrow(cut, f"doc_id {id_type}, at int, other_id {id_type}, other_at int, open boolean, around binary"))
-    firsts = around.groupBy(*seed, F.col("around").alias("other_around")).agg(F.min(F.struct("doc_id", "at")).alias("holder"))
-    pairs = around.where("open").join(firsts, seed).where("holder.doc_id < doc_id and holder.doc_id != other_id")
-    named = pairs.select("doc_id", F.col("holder.doc_id").alias("other_id"), "at", F.col("holder.at").alias("other_at"), "around", "other_around")
-    return named.mapInArrow(_alike, f"doc_id {id_type}, other_id {id_type}, at int, other_at int").distinct()
+    around = joined.select("doc_id", "text", "held").mapInArrow(cut, f"doc_id {id_type}, at int, other_id {id_type}, other_at int, open boolean, around binary")
+    around = stored(around.withColumn("seed", F.xxhash64(*seed)).withColumn("place_id", F.xxhash64(*seed, "around")))
+    places = stored(around.groupBy("place_id").agg(F.first("seed").alias("seed"), F.first("around").alias("around"), F.bool_or("open").alias("open"), F.min(F.struct("doc_id", "at")).alias("holder")))
+    holders = places.select(F.col("place_id").alias("other_place_id"), "holder")
+    pairs = around.where("open").join(_alike_places(places).join(holders, "other_place_id"), "place_id").where("holder.doc_id < doc_id and holder.doc_id != other_id")
+    return pairs.select("doc_id", F.col("holder.doc_id").alias("other_id"), "at", F.col("holder.at").alias("other_at")).distinct()
 
 
 def _passages_along(documents: DataFrame, matches: DataFrame) -> DataFrame:
