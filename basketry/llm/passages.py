@@ -433,6 +433,34 @@ def _alike_places(places: DataFrame) -> DataFrame:
     return sides.mapInArrow(_alike, "place_id long, other_place_id long")
 
 
+def whole_runs(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and key of every run of LEAST_WORDS words that holds the seed. around: rows of `surroundings`."""
+    more = LEAST_WORDS - SEED
+    sides = around.reshape(-1, 2, AROUND)[:, :, :more]
+    sums = np.zeros((len(sides), 2, more + 1), dtype=np.uint64)
+    np.cumsum(sides * np.stack([_LONG_MIX[:more], _LONG_MIX[:more] * _MIX[0]]), axis=2, out=sums[:, :, 1:])
+    inside = np.concatenate([np.ones((len(sides), 2, 1), dtype=bool), sides != 0], axis=2)
+    whole = inside[:, 0] & inside[:, 1, ::-1]
+    return np.nonzero(whole)[0], (sums[:, 0] + sums[:, 1, ::-1] + np.arange(more + 1, dtype=np.uint64) * _MIX[1])[whole].view(np.int64)
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, keys = whole_runs(_arounds(batch.column("around")))
+        yield pa.RecordBatch.from_arrays([batch.column("place_id").take(pa.array(rows)), pa.array(keys ^ np.asarray(batch.column("seed"))[rows])], names=["place_id", "run"])
+
+
+def _first_equal_places(places: DataFrame) -> DataFrame:
+    """Pairs (place_id, other_place_id) of each place and the first that shares a run of LEAST_WORDS words around the seed.
+
+    In text that repeats itself not all of these runs are met before.
+    """
+    runs = places.select("place_id", "seed", "around").mapInArrow(_whole, "place_id long, run long")
+    held = join_stored(runs, places.select("place_id", "holder"), "place_id")
+    first = F.min(F.struct("holder", "place_id")).over(Window.partitionBy("run"))
+    return held.select("place_id", first["place_id"].alias("other_place_id")).where("place_id != other_place_id").distinct()
+
+
 def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame) -> DataFrame:
     """Matches of the seeds outside the passages found with all earlier documents that can share a passage around them.
 
@@ -464,7 +492,8 @@ def _further_matches(documents: DataFrame, common: DataFrame, found: DataFrame)
     around = stored(around.withColumn("seed", F.xxhash64(*seed)).withColumn("place_id", F.xxhash64(*seed, "around")))
     places = stored(around.groupBy("place_id").agg(F.first("seed").alias("seed"), F.first("around").alias("around"), F.bool_or("open").alias("open"), F.min(F.struct("doc_id", "at")).alias("holder")))
     holders = places.select(F.col("place_id").alias("other_place_id"), "holder")
-    pairs = around.where("open").join(_alike_places(places).join(holders, "other_place_id"), "place_id").where("holder.doc_id < doc_id and holder.doc_id != other_id")
+    alike = _alike_places(places).unionByName(_first_equal_places(places)).distinct()
+    pairs = around.where("open").join(alike.join(holders, "other_place_id"), "place_id").where("holder.doc_id < doc_id and holder.doc_id != other_id")
     return pairs.select("doc_id", F.col("holder.doc_id").alias("other_id"), "at", F.col("holder.at").alias("other_at")).distinct()
 
 
